@@ -120,3 +120,56 @@ def malformed_csv_lines(csv_lines: DataFrame) -> DataFrame:
         _, layout_ok = _parsed_columns(F.col("value"), layout)
         ok = F.when(F.col("kind") == F.lit(kind), layout_ok).otherwise(ok)
     return csv_lines.where(~F.coalesce(ok, F.lit(False))).select("line_no", "kind", "value")
+
+
+# Reference SQL (DuckDB) for the tests. Fields are split on ',' and stripped of
+# characters with code point <= 32; numbers are [+-]digits that fit the type.
+_STRIP = "regexp_replace(f[{i}], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _num(i: int, type_name: str) -> str:
+    s = _STRIP.format(i=i)
+    return f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS {type_name}) END"
+
+
+_BEHAVIOR_FIELDS = (
+    f"{_num(1, 'BIGINT')} AS user_id, {_num(2, 'BIGINT')} AS item_id, {_num(3, 'INTEGER')} AS category_id, "
+    f"{_STRIP.format(i=4)} AS behavior, {_num(5, 'BIGINT')} AS epoch_s"
+)
+_AD_CLICK_FIELDS = (
+    f"{_num(1, 'BIGINT')} AS user_id, {_num(2, 'BIGINT')} AS ad_id, {_STRIP.format(i=3)} AS province, "
+    f"{_STRIP.format(i=4)} AS city, {_num(5, 'BIGINT')} AS epoch_s"
+)
+_LOGIN_FIELDS = (
+    f"{_num(1, 'BIGINT')} AS user_id, {_STRIP.format(i=2)} AS ip, {_STRIP.format(i=3)} AS event_type, "
+    f"{_num(4, 'BIGINT')} AS epoch_s"
+)
+
+
+def _parsed_sql(kind: str, fields: str, width: int, checks: str) -> str:
+    return f"""
+SELECT * EXCLUDE (n) FROM (
+  SELECT line_no, len(f) AS n, {fields}
+  FROM (SELECT line_no, string_split(value, ',') AS f FROM csv_lines WHERE kind = '{kind}'))
+WHERE n >= {width} AND {checks}
+"""
+
+
+PARSE_BEHAVIOR_LINES_SQL = _parsed_sql(
+    "behavior", _BEHAVIOR_FIELDS, 5, "user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND epoch_s IS NOT NULL"
+)
+PARSE_AD_CLICK_LINES_SQL = _parsed_sql(
+    "ad_click", _AD_CLICK_FIELDS, 5, "user_id IS NOT NULL AND ad_id IS NOT NULL AND epoch_s IS NOT NULL"
+)
+PARSE_LOGIN_LINES_SQL = _parsed_sql("login", _LOGIN_FIELDS, 4, "user_id IS NOT NULL AND epoch_s IS NOT NULL")
+
+MALFORMED_CSV_LINES_SQL = f"""
+SELECT line_no, kind, value FROM csv_lines
+WHERE line_no NOT IN (SELECT line_no FROM ({PARSE_BEHAVIOR_LINES_SQL})
+                      UNION ALL SELECT line_no FROM ({PARSE_AD_CLICK_LINES_SQL})
+                      UNION ALL SELECT line_no FROM ({PARSE_LOGIN_LINES_SQL}))
+"""
+
+PUBLISH_LINES_TO_TOPIC_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS record_key, value AS record_value FROM csv_lines WHERE kind = 'behavior'
+"""
