@@ -23,12 +23,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
 
     Streaming checkpoints and intermediate tables go under it so that any
     executor can reach them after a failure. Raises when it is not set.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running streaming jobs")
     return root.rstrip("/")
