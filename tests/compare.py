@@ -46,6 +46,7 @@ def same_rows(spark_df, expected: pd.DataFrame) -> tuple[bool, str]:
     a, b = rows(got, cols), rows(expected, cols)
     if a == b:
         return True, f"{len(a)} rows"
-    missing = [r for r in b if r not in set(a)][:3]
-    extra = [r for r in a if r not in set(b)][:3]
+    set_a, set_b = set(a), set(b)
+    missing = [r for r in b if r not in set_a][:3]
+    extra = [r for r in a if r not in set_b][:3]
     return False, f"{len(a)} vs {len(b)} rows; missing {missing}; extra {extra}"
