@@ -21,7 +21,7 @@ from clickwise.operators.topn import top_n_per_group
 from clickwise.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, UNINSTALL
 from clickwise.sources.access_log import parse_access_log
 from clickwise.sources.csv_lines import parse_behavior_lines
-from clickwise.streaming.stateful import arrival_pairs_stream, tag_clicks_stream
+from clickwise.streaming.stateful import arrival_pairs_stream, event_order_pairs_stream, tag_clicks_stream
 from clickwise.streaming.windowed import windowed_counts, windowed_distinct_counts
 
 HOUR = 3600
@@ -123,3 +123,14 @@ def login_fail_arrival_stream(logins: DataFrame, within: int = 2) -> DataFrame:
 def behavior_ingest_stream(lines: DataFrame) -> DataFrame:
     """Typed behaviour rows from a stream of raw lines (``line_no, value``); malformed lines are skipped."""
     return parse_behavior_lines(lines.withColumn("kind", F.lit("behavior")))
+
+
+def login_fail_event_order_stream(logins: DataFrame, within: int = 3, disorder: str = "5 seconds") -> DataFrame:
+    """Adjacent failures under ``within`` seconds apart in event order, with a ``disorder`` bound, continuously."""
+    return event_order_pairs_stream(logins, within, disorder)
+
+
+def ad_clicks_by_province_stream(tagged: DataFrame, size: int = HOUR, slide: int = 5) -> DataFrame:
+    """Kept clicks per province per closed sliding window, from the stream of tagged clicks."""
+    counted = F.col("status") == F.lit("kept")
+    return windowed_counts(tagged, "epoch_s", ["province"], size, slide, "click_count", counted=counted)

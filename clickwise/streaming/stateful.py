@@ -142,3 +142,89 @@ def arrival_pairs_stream(logins: DataFrame, within: int = 2, message: str = "log
     return flagged.groupBy("user_id").applyInPandasWithState(
         step, PAIR_OUTPUT, LAST_ROW_STATE, "append", GroupStateTimeout.NoTimeout
     )
+
+
+BUFFER_STATE = T.StructType(
+    [
+        T.StructField("buf_t", T.ArrayType(T.LongType())),
+        T.StructField("buf_seq", T.ArrayType(T.LongType())),
+        T.StructField("buf_fail", T.ArrayType(T.BooleanType())),
+        T.StructField("last_t", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("last_fail", T.BooleanType()),
+    ]
+)
+
+
+def event_order_pairs_stream(
+    logins: DataFrame, within: int = 3, disorder: str = "5 seconds", message: str = "login fail!"
+) -> DataFrame:
+    """Two adjacent failures of a user in ``(epoch_s, seq)`` order less than ``within`` seconds apart, continuously.
+
+    Rows wait in per-user state until the watermark (newest time minus
+    ``disorder``) passes them; only then is their order final, and they are
+    released in order together with the last released row. An event-time
+    timeout at the newest buffered time flushes users that go quiet. Rows
+    behind the watermark are dropped by Spark before they reach the state.
+    """
+    flagged = logins.select(
+        "user_id",
+        "seq",
+        "epoch_s",
+        F.coalesce(F.col("event_type") == F.lit("fail"), F.lit(False)).alias("fail"),
+        F.timestamp_seconds("epoch_s").alias("event_ts"),
+    ).withWatermark("event_ts", disorder)
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = _concat(chunks)
+        if state.exists:
+            buf_t, buf_seq, buf_fail, last_t, last_seq, last_fail = state.get
+        else:
+            buf_t, buf_seq, buf_fail, last_t, last_seq, last_fail = [], [], [], None, None, None
+        rows = pd.DataFrame({"epoch_s": list(buf_t or []), "seq": list(buf_seq or []), "fail": list(buf_fail or [])})
+        if not new.empty:
+            rows = pd.concat([rows, new[["epoch_s", "seq", "fail"]]], ignore_index=True)
+        rows = rows.sort_values(["epoch_s", "seq"], kind="stable").reset_index(drop=True)
+        watermark_s = state.getCurrentWatermarkMs() // 1000
+        ready = rows if state.hasTimedOut else rows[rows["epoch_s"] <= watermark_s]
+        held = rows.iloc[0:0] if state.hasTimedOut else rows[rows["epoch_s"] > watermark_s]
+        out = None
+        if len(ready):
+            chain = ready
+            if last_t is not None:
+                head = pd.DataFrame({"epoch_s": [last_t], "seq": [last_seq], "fail": [last_fail]})
+                chain = pd.concat([head, ready], ignore_index=True)
+            t = chain["epoch_s"].to_numpy().astype("int64")
+            seq = chain["seq"].to_numpy().astype("int64")
+            fail = chain["fail"].to_numpy().astype(bool)
+            hit = fail[1:] & fail[:-1] & (t[1:] - t[:-1] < within)
+            if hit.any():
+                out = pd.DataFrame(
+                    {
+                        "user_id": [int(key[0])] * int(hit.sum()),
+                        "first_fail_time": t[:-1][hit],
+                        "last_fail_time": t[1:][hit],
+                        "first_seq": seq[:-1][hit],
+                        "last_seq": seq[1:][hit],
+                        "message": message,
+                    }
+                )
+            last_t, last_seq, last_fail = int(t[-1]), int(seq[-1]), bool(fail[-1])
+        state.update(
+            (
+                [int(v) for v in held["epoch_s"]],
+                [int(v) for v in held["seq"]],
+                [bool(v) for v in held["fail"]],
+                last_t,
+                last_seq,
+                last_fail,
+            )
+        )
+        if len(held):
+            state.setTimeoutTimestamp(int(held["epoch_s"].max()) * 1000 + 1000)
+        if out is not None:
+            yield out
+
+    return flagged.groupBy("user_id").applyInPandasWithState(
+        step, PAIR_OUTPUT, BUFFER_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
