@@ -23,14 +23,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    """The cluster's shared checkpoint folder (``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``).
 
     Streaming checkpoints and intermediate tables go under it so that any
-    executor can reach them after a failure. Raises when it is not set.
+    executor can reach them after a failure. Where neither is set, as on a
+    single machine, a folder in the SQL warehouse is made the checkpoint folder.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or context.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running streaming jobs")
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
