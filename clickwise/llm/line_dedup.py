@@ -8,6 +8,8 @@ from the other positions. Texts move once; until then only hashes do.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +28,22 @@ def line_key(line: Column) -> Column:
 
 
 def drop_shared_lines(
-    documents: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS
+    documents: DataFrame,
+    least_chars: int = LEAST_CHARS,
+    least_documents: int = LEAST_DOCUMENTS,
+    carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """(doc_id, kept_text, n_lines, n_dropped) for every row of ``documents``.
+    """The columns ``carry`` and kept_text, n_lines, n_dropped for every row of ``documents``.
 
     Lines end at ``\\n``. A key of at least ``least_chars`` characters that at
     least ``least_documents`` documents hold loses all its lines but those of
     the largest doc_id. Null and empty texts are one empty line. Rows that
     repeat a doc_id are one document for the count and lose the same positions;
     rows without doc_id keep all lines and are not counted. Other columns are
-    not read.
+    read only if they are carried, whatever their names.
     """
-    texts = documents.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
+    carried = F.struct(*(F.col(name) for name in carry)).alias("carried")
+    texts = documents.select("doc_id", carried, F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
     lines = texts.where("doc_id is not null").select("doc_id", F.posexplode("lines").alias("position", "line"))
     keys = (
         lines.select("doc_id", "position", line_key(F.col("line")).alias("key"))
@@ -63,7 +69,7 @@ def drop_shared_lines(
         F.transform(F.array_except(every, "dropped"), lambda position: F.get("lines", position))
     )
     return texts.join(dropped, "doc_id", "left").select(
-        "doc_id",
+        "carried.*",
         F.array_join(kept, "\n").alias("kept_text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"),
