@@ -169,7 +169,8 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 yield part.select(["a", "b"]).filter(pa.array(shared >= LEAST_SIMILARITY * union))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(needed, "id", "left_semi")
+    # Joined by a merge at every size, so that the plan of a small run is that of a large one.
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(needed.hint("merge"), "id", "left_semi")
     texts = stored(texts, "pair-texts")
     with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
