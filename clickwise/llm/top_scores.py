@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickwise.llm.tables import stored
 
 PIVOTS = 32
-CANDIDATE_BLOCK, QUERY_BLOCK = 1 << 15, 1 << 10
+CANDIDATE_BLOCK, QUERY_BLOCK = 1 << 13, 1 << 10
 
 #: Candidates scored at first for each query; the number doubles until the bounds stop the search.
 FIRST_SCORED = 256
@@ -68,9 +68,10 @@ def best_in_block(
     # Pivots lie in the plane of the queries, where the added component is 0.
     to_pivots = np.sqrt(np.maximum(squares[:, None] + (pivots**2).sum(axis=1) - 2 * block @ pivots.T, 0) + height[:, None] ** 2)
     lengths = (queries**2).sum(axis=1)
+    to_pivots = np.ascontiguousarray(to_pivots.T)  # one long row a pivot is faster to compare
     from_queries = np.sqrt(np.maximum(lengths[:, None] + (pivots**2).sum(axis=1) - 2 * queries @ pivots.T, 0))
     for query, query_id, length, distances in zip(queries, query_ids, lengths, from_queries, strict=True):
-        nearest = np.abs(to_pivots - distances).max(axis=1)
+        nearest = np.abs(to_pivots - distances[:, None]).max(axis=0)
         bounds = (length + longest - nearest**2) / 2 + 1e-6 * (length + longest + 1)  # the margin covers rounding
         bounds[ids == query_id] = -np.inf
         n = FIRST_SCORED
