@@ -19,8 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: A worker forgets its pieces beyond this many pieces or ids, so that its memory stays bounded.
-MOST_PIECES, MOST_IDS = 600_000, 6_000_000
+#: Beyond this many pieces or ids, a worker forgets those met in one batch only, so that its memory stays bounded.
+MOST_PIECES, MOST_IDS = 250_000, 2_500_000
 
 #: Where a word meets punctuation other than an apostrophe.
 WORD_END = r"([A-Za-z])([!-&(-/:-@\[-`{-~])"
@@ -45,11 +45,22 @@ class PieceCache:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
         self._slots: dict[str, int] = {}
         self._ids, self._ends = array("I"), array("i", [0])
+        self._met_again: set[str] = set()
+
+    def _add(self, piece: str, ids: Iterable[int]) -> None:
+        self._slots[piece] = len(self._slots)
+        self._ids.extend(ids)
+        self._ends.append(len(self._ids))
+
+    def _forget(self) -> None:
+        slots, ids, ends, kept = self._slots, self._ids, self._ends, self._met_again
+        self._slots, self._ids, self._ends, self._met_again = {}, array("I"), array("i", [0]), set()
+        if len(kept) < MOST_PIECES // 2:
+            for piece in kept:
+                if len(piece) < 100:
+                    self._add(piece, ids[ends[slots[piece]] : ends[slots[piece] + 1]])
 
     def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pieces`` in order, and how many each piece has."""
@@ -58,11 +69,10 @@ class PieceCache:
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         missing = [piece for piece in distinct if piece not in self._slots]
+        self._met_again.update(self._slots.keys() & distinct)
         for some in batched(missing, 4096):  # few lists at a time keep Python's garbage collector quiet
             for piece, ids in zip(some, self._encode(list(some)), strict=True):
-                self._slots[piece] = len(self._slots)
-                self._ids.extend(ids)
-                self._ends.append(len(self._ids))
+                self._add(piece, ids)
         slots = np.fromiter(map(self._slots.__getitem__, distinct), np.int32, len(distinct))[coded.indices.to_numpy()]
         ends = np.array(self._ends)
         known = pa.LargeListArray.from_arrays(ends.astype(np.int64), np.array(self._ids, dtype=np.uint32))

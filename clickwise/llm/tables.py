@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickwise.session import new_run_dir
 
 #: Bytes of text that a task works on at once; one longer text is taken alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
