@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters with code point 32 or below: space, tab, carriage return and the
-# other ASCII control characters. Plain ``trim`` only removes spaces.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# other ASCII control characters. Plain ``trim`` only removes spaces, and ``$`` would
+# also match before a line separator that ends the text.
+_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 # An optional sign followed by ASCII digits only (no full-width digits, no
 # fraction, no exponent).
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -68,13 +68,6 @@ def tag_events(numbered: DataFrame, cap: int) -> DataFrame:
     return numbered.select(*base, numbers.alias("click_number")).withColumn("status", status_of(F.col("click_number"), cap))
 
 
-def kept_events(numbered: DataFrame, cap: int) -> DataFrame:
-    """Distinct events that keep at least one copy, with ``kept_copies`` as the weight to count them by."""
-    kept = F.least(F.col("copies"), F.lit(cap) - F.col("first_number") + F.lit(1))
-    base = [c for c in numbered.columns if c not in ("copies", "first_number", "group_total")]
-    return numbered.where(F.col("first_number") <= cap).select(*base, kept.alias("kept_copies"))
-
-
 def first_over_cap(numbered: DataFrame, group_cols: Sequence[str], cap: int, time_col: str = "epoch_s") -> DataFrame:
     """One row per group with more than ``cap`` events: ``group..., warned_at, clicks`` (warned_at = time of event cap + 1)."""
     last = F.col("first_number") + F.col("copies") - F.lit(1)

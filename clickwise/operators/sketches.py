@@ -1,35 +1,15 @@
-"""Bounded-memory estimates: distinct counts and heavy hitters.
+"""Bounded-memory estimates: distinct counts and heavy hitters, from Spark's built-in sketches.
 
-Distinct counts use Spark's built-in HyperLogLog sketches
-(``hll_sketch_agg``), which stay in a compact list mode for small groups and
-are mergeable, so per-partition sketches combine without moving the values.
-
-Heavy hitters use the Misra-Gries summary with ``k`` counters. Each task builds
-one summary per group from the exact counts of each Arrow batch, merging them
-as it goes; the summaries of all tasks are then merged per group. Merging adds
-the counters and subtracts the (k+1)-th largest from all, keeping the positive
-ones (Agarwal et al., "Mergeable Summaries", 2012). For every item
-``c - (N - S) / (k + 1) <= f <= c``, where ``f`` is its counter, ``N`` the
-group's size and ``S`` the sum of counters, so ``f + (N - S) / (k + 1)`` is an
-upper estimate within ``N / (k + 1)`` of the truth, and any item absent from
-the summary has ``c <= N / (k + 1)``. Memory per group and task is ``O(k)``.
+The sketches are mergeable, so those of each task combine without moving the values.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The pandas functions below run on executors; ship their code with the job so
-# executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def hll_estimate(col: str | Column, lg_k: int = 14) -> Column:
@@ -40,59 +20,19 @@ def hll_estimate(col: str | Column, lg_k: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
-def _merge(counters: pd.DataFrame, k: int, group_cols: list[str], item: str) -> pd.DataFrame:
-    """Misra-Gries merge of several summaries of the same groups: keep at most k positive counters per group."""
-    summed = counters.groupby(group_cols + [item], sort=False, dropna=False)["f"].sum().reset_index()
-    out = []
-    for _, part in summed.groupby(group_cols, sort=False, dropna=False):
-        if len(part) > k:
-            cut = np.partition(part["f"].to_numpy(), len(part) - k - 1)[len(part) - k - 1]
-            part = part.assign(f=part["f"] - cut)
-            part = part[part["f"] > 0]
-        out.append(part)
-    if not out:
-        return summed.iloc[0:0]
-    return pd.concat(out, ignore_index=True)
-
-
-def misra_gries(df: DataFrame, group_cols: Sequence[str], item: str, k: int = 1000) -> DataFrame:
-    """Merged Misra-Gries summary per group: ``group..., item, f`` with at most ``k`` items per group."""
-    group_cols = list(group_cols)
-    fields = [df.schema[c] for c in group_cols + [item]]
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields] + [T.StructField("f", T.LongType())])
-
-    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
-        for batch in batches:
-            exact = batch.groupby(group_cols + [item], sort=False, dropna=False).size().rename("f").reset_index()
-            summary = exact if summary is None else _merge(pd.concat([summary, exact]), k, group_cols, item)
-            summary = _merge(summary, k, group_cols, item)
-        if summary is not None and len(summary):
-            yield summary.astype({"f": "int64"})
-
-    partial = df.select(*group_cols, item).mapInPandas(per_task, schema)
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _merge(pdf, k, group_cols, item).astype({"f": "int64"})
-
-    return partial.groupBy(*group_cols).applyInPandas(per_group, schema)
-
-
-def heavy_hitters(df: DataFrame, group_cols: Sequence[str], item: str, share: float, k: int = 1000) -> DataFrame:
-    """Items holding at least ``share`` of their group's rows: ``group..., item, count_est, group_total``.
+def heavy_hitters(
+    df: DataFrame, group_cols: Sequence[str], item: str, share: float, counters: int = 10_000, total: str = "group_total"
+) -> DataFrame:
+    """Items estimated to hold at least ``share`` of their group's rows: ``group..., item, count_est, <total>``.
 
-    ``count_est`` never undercounts and overcounts by at most
-    ``group_total / (k + 1)``. Every item with a share of at least ``share`` is
-    listed; an item is listed only when its upper estimate reaches ``share``,
-    so items below ``share - 1 / (k + 1)`` never are.
+    At most ``1 / share`` items can hold that much; a few more are asked for
+    because estimates may run high.
     """
-    group_cols = list(group_cols)
-    totals = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("group_total"))
-    summary = misra_gries(df, group_cols, item, k)
-    sums = summary.groupBy(*group_cols).agg(F.sum("f").alias("_s"))
-    slack = F.floor((F.col("group_total") - F.col("_s")) / F.lit(k + 1)).cast("bigint")
-    est = (F.col("f") + slack).alias("count_est")
-    joined = summary.join(sums, group_cols).join(totals, group_cols)
-    return joined.select(*group_cols, item, est, "group_total").where(
-        F.col("count_est") >= F.lit(share) * F.col("group_total")
+    most = math.ceil(1.1 / share) + 2
+    top = F.expr(f"approx_top_k(`{item}`, {most}, {counters})")
+    grouped = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(total), top.alias("_top"))
+    return (
+        grouped.select(*group_cols, total, F.explode("_top").alias("_one"))
+        .select(*group_cols, F.col("_one.item").alias(item), F.col("_one.count").alias("count_est"), total)
+        .where(F.col("count_est") >= F.lit(share) * F.col(total))
     )

@@ -4,17 +4,16 @@ Clicks of one user on one ad are numbered per UTC day in ``(epoch_s, seq)``
 order. The first ``cap`` (100) are kept, click ``cap + 1`` raises one
 blacklist warning and the rest are dropped. A flagged user's first 100 clicks
 still count: this is a cap, not an anti-join. Kept clicks then feed the
-regional and ad rankings. The cap is computed once (``number_events``) and its
-kept clicks carry a weight, so copies never have to be re-expanded.
+regional and ad rankings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.time import day_of
-from clickwise.operators.caps import first_over_cap, kept_events, number_events, tag_events
+from clickwise.operators.caps import first_over_cap, number_events, tag_events
 from clickwise.operators.topn import sliding_top_n
 from clickwise.operators.windows import sliding_counts, tumbling_agg
 
@@ -42,8 +41,14 @@ def ad_click_status(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
 
 
 def kept_clicks(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
-    """Distinct clicks under the daily cap with their ``kept_copies`` weight."""
-    return kept_events(numbered_clicks(clicks), cap)
+    """The clicks under the daily cap, one row each (``kept_copies`` is 1).
+
+    Spark cuts each (user, ad, day) to its first ``cap`` rows before it shuffles
+    them, so a spamming user's day never meets in one task.
+    """
+    order = Window.partitionBy(*DAILY_GROUP).orderBy("epoch_s", "seq")
+    numbered = _with_day(clicks).withColumn("click_number", F.row_number().over(order))
+    return numbered.where(F.col("click_number") <= cap).withColumn("kept_copies", F.lit(1)).drop("click_number")
 
 
 def ad_click_warnings(clicks: DataFrame, cap: int = DAILY_CAP, message: str = WARNING_MESSAGE) -> DataFrame:
@@ -65,13 +70,13 @@ def ad_click_cap_no_reset(clicks: DataFrame, cap: int = DAILY_CAP, message: str
 def ad_clicks_by_province(clicks: DataFrame, cap: int = DAILY_CAP, size: int = 3600, slide: int = 5) -> DataFrame:
     """Kept clicks per province (exact text) per sliding window: ``window_start, window_end, province, click_count``."""
     kept = kept_clicks(clicks.select("seq", "user_id", "ad_id", "province", "epoch_s"), cap)
-    return sliding_counts(kept, "epoch_s", ["province"], size, slide, "click_count", weight=F.col("kept_copies"))
+    return sliding_counts(kept, "epoch_s", ["province"], size, slide, "click_count")
 
 
 def hot_ads(clicks: DataFrame, cap: int = DAILY_CAP, size: int = 3600, slide: int = 5, top: int = 3) -> DataFrame:
     """Top ads by kept clicks per sliding window: ``window_start, window_end, rank, ad_id, click_count``."""
     kept = kept_clicks(clicks.select("seq", "user_id", "ad_id", "epoch_s"), cap)
-    return sliding_top_n(kept, "epoch_s", "ad_id", size, slide, top, "click_count", weight=F.col("kept_copies"))
+    return sliding_top_n(kept, "epoch_s", "ad_id", size, slide, top, "click_count")
 
 
 def ad_clicks_by_city_hourly(clicks: DataFrame, cap: int = DAILY_CAP, size: int = 3600) -> DataFrame:
@@ -82,7 +87,7 @@ def ad_clicks_by_city_hourly(clicks: DataFrame, cap: int = DAILY_CAP, size: int
         "epoch_s",
         size,
         ["province", "city"],
-        F.sum("kept_copies").cast("bigint").alias("click_count"),
+        F.count(F.lit(1)).alias("click_count"),
         F.count_distinct("user_id").alias("clicking_users"),
     )
 

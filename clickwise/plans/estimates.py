@@ -1,9 +1,9 @@
 """Estimated traffic figures for very large windows, in bounded memory.
 
-Distinct visitors and IPs come from HLL sketches (about 0.8% standard error at
-the default size); heavy items per day come from a mergeable Misra-Gries
-summary with 1,000 counters, so the per-day count estimate is off by at most
-0.1% of the day's page views.
+Hourly visitors and IPs come from ``approx_count_distinct`` (1% standard error),
+whose result depends on the values alone, not on their order; viewers of an item
+from HLL sketches, which stay small for the many items with few viewers. Heavy
+items per day come from Spark's frequent-items sketch.
 """
 
 from __future__ import annotations
@@ -19,28 +19,27 @@ from clickwise.plans.trending import PARSED_REQUESTS_SQL, page_views
 HOUR = 3600
 
 
-def approx_hourly_unique_visitors(behavior: DataFrame, size: int = HOUR, lg_k: int = 14) -> DataFrame:
+def approx_hourly_unique_visitors(behavior: DataFrame, size: int = HOUR, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct page-view users per hour: ``window_start, window_end, unique_visitors_est``."""
-    return tumbling_agg(page_views(behavior), "epoch_s", size, None, hll_estimate("user_id", lg_k).alias("unique_visitors_est"))
+    return tumbling_agg(page_views(behavior), "epoch_s", size, None, F.approx_count_distinct("user_id", rsd).alias("unique_visitors_est"))
 
 
-def approx_hourly_unique_ips(requests: DataFrame, size: int = HOUR, lg_k: int = 14) -> DataFrame:
+def approx_hourly_unique_ips(requests: DataFrame, size: int = HOUR, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct client IPs per hour of parsed requests: ``window_start, window_end, unique_ips_est``."""
-    return tumbling_agg(requests, "event_time", size, None, hll_estimate("ip", lg_k).alias("unique_ips_est"))
+    return tumbling_agg(requests, "event_time", size, None, F.approx_count_distinct("ip", rsd).alias("unique_ips_est"))
 
 
-def approx_daily_item_reach(behavior: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_daily_item_reach(behavior: DataFrame, lg_k: int = 14) -> DataFrame:
     """Exact page views and estimated distinct viewers per (UTC day, item); the estimate never exceeds the views."""
     grouped = page_views(behavior).groupBy(day_of("epoch_s").alias("view_day"), "item_id")
     out = grouped.agg(F.count(F.lit(1)).alias("page_views"), hll_estimate("user_id", lg_k).alias("_est"))
     return out.select("view_day", "item_id", "page_views", F.least("_est", "page_views").alias("viewers_est"))
 
 
-def approx_heavy_items_daily(behavior: DataFrame, share: float = 0.01, counters: int = 1000) -> DataFrame:
+def approx_heavy_items_daily(behavior: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Items with at least ``share`` of a UTC day's page views: ``view_day, item_id, count_est, day_total``."""
     views = page_views(behavior).select(day_of("epoch_s").alias("view_day"), "item_id")
-    out = heavy_hitters(views, ["view_day"], "item_id", share, counters)
-    return out.select("view_day", "item_id", "count_est", F.col("group_total").alias("day_total"))
+    return heavy_hitters(views, ["view_day"], "item_id", share, counters, "day_total")
 
 
 # Reference SQL (DuckDB) for the tests: the exact figures the estimates approximate.

@@ -1,7 +1,7 @@
 """Console sink: print result rows or report blocks, optionally with a label.
 
-A console is a debugging sink: it brings rows to the Spark driver. Batch output
-prints at most ``max_rows`` rows; streaming output prints each micro-batch.
+A console is a debugging sink: it brings all rows to the Spark driver, one
+partition after another.
 """
 
 from __future__ import annotations
@@ -25,15 +25,15 @@ def console_lines(df: DataFrame, label: str | None = None) -> DataFrame:
     return df.select(line.alias("line"))
 
 
-def print_console(df: DataFrame, label: str | None = None, max_rows: int = 100) -> None:
-    """Print up to ``max_rows`` lines of ``df`` on the driver's standard output."""
-    for row in console_lines(df, label).limit(max_rows).toLocalIterator():
+def print_console(df: DataFrame, label: str | None = None) -> None:
+    """Print every line of ``df`` on the driver's standard output, one partition at a time."""
+    for row in console_lines(df, label).toLocalIterator():
         print(row["line"])
 
 
 def stream_to_console(df: DataFrame, label: str | None = None, output_mode: str = "append", checkpoint: str | None = None) -> StreamingQuery:
-    """Start a streaming query that prints each micro-batch, named after ``label``."""
-    writer = df.writeStream.format("console").outputMode(output_mode).option("truncate", "false")
+    """Start a streaming query that prints every row of each micro-batch, named after ``label``."""
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: print_console(batch, label))
     if label:
         writer = writer.queryName(label)
     if checkpoint:

@@ -4,22 +4,17 @@ Each ``*_stream`` function turns a streaming DataFrame of typed records (from
 ``sources.tables.read_table_stream``, a parsed topic, or any other source with
 the same schema) into the job's result stream. ``start`` writes a result
 stream to a Parquet table with a checkpoint, so a stopped query resumes where
-it left off without losing or repeating output; ``start_ranked`` does the same
-for top-N jobs, ranking each batch of closed windows and writing it under its
-batch id so a replayed batch overwrites itself.
+it left off without losing or repeating output. Continuous rankings are started
+by ``ranked.start_sliding_top_n``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwise.operators.topn import top_n_per_group
 from clickwise.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, UNINSTALL
-from clickwise.sources.access_log import parse_access_log
 from clickwise.sources.csv_lines import parse_behavior_lines
 from clickwise.streaming.stateful import arrival_pairs_stream, event_order_pairs_stream, tag_clicks_stream
 from clickwise.streaming.windowed import windowed_counts, windowed_distinct_counts
@@ -43,26 +38,8 @@ def start(
     return writer.start(output)
 
 
-def _ranker(window_col: str, key: str, count_col: str, n: int, output: str) -> Callable[[DataFrame, int], None]:
-    def rank_batch(closed: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_group(closed, [window_col], [F.col(count_col).desc(), F.col(key).asc()], n)
-        ordered = ranked.select("window_start", "window_end", F.col("rank").cast("int").alias("rank"), key, count_col)
-        ordered.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    return rank_batch
-
-
-def start_ranked(
-    counts: DataFrame, key: str, count_col: str, n: int, output: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Rank each micro-batch of closed window counts (all of a window's keys close together) and write the top ``n``."""
-    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.foreachBatch(_ranker("window_end", key, count_col, n, output)).start()
-
-
 def read_ranked(spark, output: str) -> DataFrame:
-    """The ranked table written by ``start_ranked``."""
+    """The ranked table written by ``ranked.start_sliding_top_n``."""
     return spark.read.parquet(output).drop("batch_id")
 
 
@@ -98,18 +75,6 @@ def marketing_total_stream(events: DataFrame, size: int = HOUR, slide: int = 10)
     )
 
 
-def item_view_counts_stream(behavior: DataFrame, size: int = HOUR, slide: int = 5) -> DataFrame:
-    """Final page views per (closed sliding window, item), the input of ``start_ranked``."""
-    views = behavior.where(F.col("behavior") == F.lit("pv")).select("item_id", "epoch_s")
-    return windowed_counts(views, "epoch_s", ["item_id"], size, slide, "view_count")
-
-
-def url_view_counts_stream(lines: DataFrame, size: int = 600, slide: int = 5, disorder: int = 61) -> DataFrame:
-    """Final requests per (closed sliding window, url) from raw access-log lines; malformed lines are skipped."""
-    requests = parse_access_log(lines).select("url", "event_time")
-    return windowed_counts(requests, "event_time", ["url"], size, slide, "view_count", disorder=disorder)
-
-
 def ad_click_status_stream(clicks: DataFrame, cap: int = 100) -> DataFrame:
     """Each click tagged under the daily cap, continuously (see ``stateful.tag_clicks_stream``)."""
     return tag_clicks_stream(clicks, cap)
@@ -125,8 +90,8 @@ def behavior_ingest_stream(lines: DataFrame) -> DataFrame:
     return parse_behavior_lines(lines.withColumn("kind", F.lit("behavior")))
 
 
-def login_fail_event_order_stream(logins: DataFrame, within: int = 3, disorder: str = "5 seconds") -> DataFrame:
-    """Adjacent failures under ``within`` seconds apart in event order, with a ``disorder`` bound, continuously."""
+def login_fail_event_order_stream(logins: DataFrame, within: int = 3, disorder: int = 5) -> DataFrame:
+    """Adjacent failures under ``within`` seconds apart in event order, with a bound of ``disorder`` seconds on lateness, continuously."""
     return event_order_pairs_stream(logins, within, disorder)
 
 

@@ -20,8 +20,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # These functions run on executors; ship their code with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DAY_MS = 86_400_000
-
 CAP_OUTPUT = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -41,24 +39,16 @@ def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
-def tag_clicks_stream(clicks: DataFrame, cap: int = 100, state_delay: str = "1 day") -> DataFrame:
+def tag_clicks_stream(clicks: DataFrame, cap: int = 100) -> DataFrame:
     """Tag each click ``kept`` / ``warned`` / ``dropped`` under a daily cap per (user, ad), across batches and restarts.
 
     Clicks are numbered per (user_id, ad_id, UTC day) in ``(seq, epoch_s)``
-    arrival order. The count for a day is dropped from state once the
-    watermark (event time minus ``state_delay``) passes the end of the day;
-    keep ``state_delay`` above the disorder of the input so no click is dropped.
+    arrival order. There is no watermark, so no click is too late to be tagged;
+    the state keeps one number for each group.
     """
-    keyed = (
-        clicks.withColumn("click_day", F.floor(F.col("epoch_s") / F.lit(86400)).cast("long"))
-        .withColumn("event_ts", F.timestamp_seconds("epoch_s"))
-        .withWatermark("event_ts", state_delay)
-    )
+    keyed = clicks.withColumn("click_day", F.floor(F.col("epoch_s") / F.lit(86400)).cast("long"))
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = _concat(chunks)
         if rows.empty:
             return
@@ -69,7 +59,6 @@ def tag_clicks_stream(clicks: DataFrame, cap: int = 100, state_delay: str = "1 d
         status[numbers <= cap + 1] = "warned"
         status[numbers <= cap] = "kept"
         state.update((int(numbers[-1]),))
-        state.setTimeoutTimestamp(int((int(key[2]) + 1) * DAY_MS))
         yield pd.DataFrame(
             {
                 "seq": rows["seq"].astype("int64").to_numpy(),
@@ -83,7 +72,7 @@ def tag_clicks_stream(clicks: DataFrame, cap: int = 100, state_delay: str = "1 d
         )
 
     return keyed.groupBy("user_id", "ad_id", "click_day").applyInPandasWithState(
-        step, CAP_OUTPUT, CAP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        step, CAP_OUTPUT, CAP_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -157,12 +146,12 @@ BUFFER_STATE = T.StructType(
 
 
 def event_order_pairs_stream(
-    logins: DataFrame, within: int = 3, disorder: str = "5 seconds", message: str = "login fail!"
+    logins: DataFrame, within: int = 3, disorder: int = 5, message: str = "login fail!"
 ) -> DataFrame:
     """Two adjacent failures of a user in ``(epoch_s, seq)`` order less than ``within`` seconds apart, continuously.
 
-    Rows wait in per-user state until the watermark (newest time minus
-    ``disorder``) passes them; only then is their order final, and they are
+    Rows up to ``disorder`` seconds behind the newest time are used. Rows wait in
+    per-user state until the watermark passes them; only then is their order final, and they are
     released in order together with the last released row. An event-time
     timeout at the newest buffered time flushes users that go quiet. Rows
     behind the watermark are dropped by Spark before they reach the state.
@@ -173,7 +162,7 @@ def event_order_pairs_stream(
         "epoch_s",
         F.coalesce(F.col("event_type") == F.lit("fail"), F.lit(False)).alias("fail"),
         F.timestamp_seconds("epoch_s").alias("event_ts"),
-    ).withWatermark("event_ts", disorder)
+    ).withWatermark("event_ts", f"{disorder * 1000 + 1} milliseconds")  # Spark drops rows that equal the watermark
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         new = _concat(chunks)

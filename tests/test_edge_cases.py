@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickwise.functions.text import strict_long, strip_control
 from clickwise.operators.windows import sliding_counts
 from clickwise.plans import ads, logins, marketing, traffic, trending
 from clickwise.sources import csv_lines
 from clickwise.sources.access_log import parse_access_log
+from clickwise.sources.console import print_console
 
 T0 = 1704067200  # 2024-01-01 00:00:00 UTC
 
@@ -210,3 +212,15 @@ def test_keyless_and_keyed_sliding_counts_agree(spark):
     keyed = sliding_counts(df.withColumn("k", F.lit(1)), "epoch_s", ["k"], 60, 5, "n").drop("k")
     keyless = sliding_counts(df, "epoch_s", None, 60, 5, "n")
     assert sorted(keyed.collect()) == sorted(keyless.collect())
+
+
+def test_only_control_characters_at_the_very_ends_are_stripped(spark):
+    texts = ["\t pv \x85", "pv  ", "pv \n", " 7\x85"]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert [r[0] for r in df.select(strip_control("value")).collect()] == ["pv \x85", "pv  ", "pv", "7\x85"]
+    assert df.where(strict_long(strip_control("value")).isNotNull()).count() == 0
+
+
+def test_console_prints_every_row(spark, capsys):
+    print_console(spark.range(250), "n")
+    assert capsys.readouterr().out.splitlines() == [f"n> ({i})" for i in range(250)]
