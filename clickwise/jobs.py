@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.plans import ads, estimates, logins, marketing, quality, traffic, trending
+from clickwise.plans import ads, estimates, journeys, logins, marketing, quality, traffic, trending
 from clickwise.session import prepare
 from clickwise.sources import csv_lines as csv
 from clickwise.sources.access_log import parse_access_log as _parse_access_log
@@ -268,3 +268,44 @@ def console_report_sink(spark: SparkSession, base: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# What users do next.
+def session_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Page-view sessions of each user, split at gaps of 30 minutes."""
+    return journeys.session_paths(_table(spark, base, "user_behavior"))
+
+
+def next_item_views(spark: SparkSession, base: str) -> DataFrame:
+    """The 3 items most often viewed directly after each item."""
+    return journeys.next_item_views(_table(spark, base, "user_behavior"))
+
+
+def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many users first seen on a day return on each later day."""
+    return journeys.visitor_retention(_table(spark, base, "user_behavior"))
+
+
+def hourly_item_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Viewers of each item per clock hour and the share who later buy it."""
+    return journeys.hourly_item_conversion(_table(spark, base, "user_behavior"))
+
+
+def purchase_ad_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Each purchase with the buyer's last ad click in the 24 hours before it."""
+    return journeys.purchase_ad_attribution(_table(spark, base, "user_behavior"), _table(spark, base, "ad_click_log"))
+
+
+def channel_install_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Users per channel and day of first click who download, install and uninstall."""
+    return marketing.channel_install_funnel(_table(spark, base, "marketing_events"))
+
+
+def guessed_logins(spark: SparkSession, base: str) -> DataFrame:
+    """Successful logins that end a run of rapid failures from the same IP."""
+    return logins.guessed_logins(_table(spark, base, "login_log"))
+
+
+def login_attack_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts grouped by the client IPs that their failed logins share."""
+    return logins.login_attack_groups(_table(spark, base, "login_log"))

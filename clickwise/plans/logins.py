@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.operators.sequences import failure_bursts, previous_rows
+from clickwise.operators.components import components
+from clickwise.operators.sequences import failure_bursts, previous_rows, running_max_before
 from clickwise.operators.windows import tumbling_agg
 
 FAIL = "fail"
+SUCCESS = "success"
 # Warning texts.
 ARRIVAL_MESSAGE = "login fail in 2 seconds."
 EVENT_ORDER_MESSAGE = "login fail!"
@@ -128,6 +130,48 @@ def login_failures_by_ip(logins: DataFrame, size: int = HOUR) -> DataFrame:
     )
 
 
+def guessed_logins(logins: DataFrame, within: int = 3) -> DataFrame:
+    """Successful logins directly after failures of the same user from the same IP, two of them under ``within`` seconds apart."""
+    rows = logins.select("user_id", "seq", "epoch_s", "ip", "event_type")
+    hour = F.floor(F.col("epoch_s") / F.lit(HOUR))
+    rows = previous_rows(rows, ["user_id"], ["epoch_s", "seq"], hour, ["seq", "epoch_s", "ip", "event_type"])
+    follows = F.coalesce((F.col("prev1.event_type") == FAIL) & (F.col("prev1.ip") == F.col("ip")), F.lit(False))
+    place = F.struct("epoch_s", "seq")
+    fails = rows.where(is_failure()).select(
+        "user_id",
+        "epoch_s",
+        place.alias("place"),
+        F.when(~follows, place).alias("opened"),
+        (follows & (F.col("epoch_s") - F.col("prev1.epoch_s") < within)).alias("rapid"),
+    )
+    fails = running_max_before(fails, ["user_id"], "place", "opened", hour, "earlier")
+    runs = fails.groupBy("user_id", F.coalesce("opened", "earlier").alias("first")).agg(
+        F.max("place").alias("last"), F.count("*").alias("fail_count"), F.max("rapid").alias("rapid")
+    )
+    runs = runs.where("rapid").select("user_id", F.col("last.seq").alias("last_seq"), "first", "fail_count")
+    guessed = rows.where((F.col("event_type") == SUCCESS) & follows).withColumn("last_seq", F.col("prev1.seq"))
+    return guessed.join(runs, ["user_id", "last_seq"]).select(
+        "seq", "user_id", "ip", F.col("epoch_s").alias("login_time"), F.col("first.epoch_s").alias("first_fail_time"), "fail_count"
+    )
+
+
+def login_attack_groups(logins: DataFrame) -> DataFrame:
+    """Accounts with failed logins, grouped when they share client IPs directly or through other accounts.
+
+    Every account of an IP is linked to the IP's smallest one, so links grow with the rows and not with their pairs.
+    """
+    fails = logins.where(is_failure()).groupBy("user_id", "ip").agg(F.count("*").alias("failures"))
+    hubs = fails.groupBy(F.struct("ip").alias("key")).agg(F.min("user_id").alias("b")).select(F.col("key.ip").alias("ip"), "b")
+    groups = components(fails.join(hubs, "ip").select(F.col("user_id").alias("a"), "b"))
+    groups = groups.select(F.col("member").alias("user_id"), "component")
+    accounts = fails.groupBy("user_id").agg(F.sum("failures").alias("failures")).join(groups, "user_id", "left")
+    accounts = accounts.withColumn("group_id", F.coalesce("component", "user_id"))
+    first = accounts.select(F.col("user_id").alias("b"), "group_id")
+    ips = hubs.join(first, "b").groupBy("group_id").agg(F.count("*").alias("group_ips"))
+    sizes = accounts.groupBy("group_id").agg(F.count("*").alias("group_accounts")).join(ips, "group_id")
+    return accounts.join(sizes, "group_id").select("user_id", "group_id", "group_accounts", "group_ips", "failures")
+
+
 # Reference SQL (DuckDB) for the tests: plain lag windows per user.
 LOGIN_FAIL_ARRIVAL_ORDER_SQL = """
 WITH l AS (SELECT user_id, seq, epoch_s, coalesce(event_type = 'fail', false) AS fail,
@@ -174,3 +218,26 @@ SELECT epoch_s // 3600 * 3600 AS window_start, epoch_s // 3600 * 3600 + 3600 AS
        count(*) AS failures, count(DISTINCT user_id) AS accounts
 FROM login_log WHERE event_type = 'fail' GROUP BY ALL
 """
+
+GUESSED_LOGINS_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS n FROM login_log),
+ends AS (SELECT s.*, (SELECT coalesce(max(n), 0) FROM l o WHERE o.user_id = s.user_id AND o.n < s.n
+                      AND NOT (o.event_type IS NOT DISTINCT FROM 'fail' AND o.ip = s.ip)) AS stop
+         FROM l s WHERE s.event_type = 'success'),
+f AS (SELECT s.seq, s.user_id, s.ip, s.epoch_s AS login_time, f.epoch_s,
+             f.epoch_s - lag(f.epoch_s) OVER (PARTITION BY s.seq ORDER BY f.n) AS gap
+      FROM ends s JOIN l f ON f.user_id = s.user_id AND f.n > s.stop AND f.n < s.n)
+SELECT seq, user_id, ip, login_time, min(epoch_s) AS first_fail_time, count(*) AS fail_count
+FROM f GROUP BY ALL HAVING min(gap) < 3
+"""
+
+LOGIN_ATTACK_GROUPS_SQL = """
+WITH RECURSIVE f AS (SELECT user_id, ip, count(*) AS n FROM login_log WHERE event_type = 'fail' GROUP BY ALL),
+links AS (SELECT DISTINCT x.user_id AS a, y.user_id AS b FROM f x JOIN f y USING (ip)),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+g AS (SELECT a AS user_id, min(b) AS group_id FROM reached GROUP BY a)
+SELECT user_id, group_id, (SELECT count(*) FROM g o WHERE o.group_id = g.group_id) AS group_accounts,
+       (SELECT count(DISTINCT ip) FROM f JOIN g o USING (user_id) WHERE o.group_id = g.group_id) AS group_ips,
+       (SELECT sum(n)::BIGINT FROM f WHERE f.user_id = g.user_id) AS failures
+FROM g
+"""

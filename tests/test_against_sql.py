@@ -4,7 +4,7 @@ import pytest
 from compare import duck, same_rows
 
 from clickwise import jobs
-from clickwise.plans import ads, logins, marketing, quality, traffic, trending
+from clickwise.plans import ads, journeys, logins, marketing, quality, traffic, trending
 from clickwise.sources import csv_lines
 
 CASES = [
@@ -45,6 +45,14 @@ CASES = [
     (jobs.parse_login_lines, csv_lines.PARSE_LOGIN_LINES_SQL),
     (jobs.malformed_csv_lines, csv_lines.MALFORMED_CSV_LINES_SQL),
     (jobs.publish_lines_to_topic, csv_lines.PUBLISH_LINES_TO_TOPIC_SQL),
+    (jobs.session_paths, journeys.SESSION_PATHS_SQL),
+    (jobs.next_item_views, journeys.NEXT_ITEM_VIEWS_SQL),
+    (jobs.visitor_retention, journeys.VISITOR_RETENTION_SQL),
+    (jobs.hourly_item_conversion, journeys.HOURLY_ITEM_CONVERSION_SQL),
+    (jobs.purchase_ad_attribution, journeys.PURCHASE_AD_ATTRIBUTION_SQL),
+    (jobs.channel_install_funnel, marketing.CHANNEL_INSTALL_FUNNEL_SQL),
+    (jobs.guessed_logins, logins.GUESSED_LOGINS_SQL),
+    (jobs.login_attack_groups, logins.LOGIN_ATTACK_GROUPS_SQL),
 ]
 
 
@@ -67,6 +75,14 @@ ODD = [
     (jobs.login_fail_streaks, logins.LOGIN_FAIL_STREAKS_SQL),
     (jobs.behavior_late_rows, quality.BEHAVIOR_LATE_ROWS_SQL),
     (jobs.malformed_csv_lines, csv_lines.MALFORMED_CSV_LINES_SQL),
+    (jobs.session_paths, journeys.SESSION_PATHS_SQL),
+    (jobs.next_item_views, journeys.NEXT_ITEM_VIEWS_SQL),
+    (jobs.visitor_retention, journeys.VISITOR_RETENTION_SQL),
+    (jobs.hourly_item_conversion, journeys.HOURLY_ITEM_CONVERSION_SQL),
+    (jobs.purchase_ad_attribution, journeys.PURCHASE_AD_ATTRIBUTION_SQL),
+    (jobs.channel_install_funnel, marketing.CHANNEL_INSTALL_FUNNEL_SQL),
+    (jobs.guessed_logins, logins.GUESSED_LOGINS_SQL),
+    (jobs.login_attack_groups, logins.LOGIN_ATTACK_GROUPS_SQL),
 ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickwise import jobs
+from clickwise.operators.components import components
 from clickwise.operators.sequences import previous_rows
 from clickwise.plans import ads, estimates, logins
 from clickwise.sources.tables import read_table
@@ -118,3 +119,9 @@ def test_heavy_items_bounds(spark, data_dir):
     assert (merged["count_est"] <= merged["count"] + 0.001 * merged["n"]).all()
     assert (merged["day_total"] == merged["n"]).all()
     assert isinstance(got, pd.DataFrame)
+
+
+def test_components_of_a_path(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, 100), (200, 300)]
+    found = components(spark.createDataFrame(links, "a long, b long"))
+    assert dict(map(tuple, found.collect())) == {i: 0 for i in range(41)} | {200: 200, 300: 200}
