@@ -1,4 +1,4 @@
-"""Small helpers that the corpus operators share: intermediate tables and batches of bounded size."""
+"""Batches of bounded size, which the corpus operators share."""
 
 from __future__ import annotations
 
@@ -7,26 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-
-from clickwise.session import new_run_dir
 
 #: Bytes of text that a task works on at once; one longer text is taken alone.
 SLICE_BYTES = 2 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a table in the shared checkpoint folder and read it back.
-
-    The written files cut the lineage: work above them starts from the files,
-    whichever executor is lost.
-    """
-    spark: SparkSession = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of ``column`` stay within ``limit`` bytes; null texts become empty."""
     for batch in batches:

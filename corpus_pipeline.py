@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwise.llm import fertility, line_dedup, near_dedup, packing
 from clickwise.llm.jobs import tokenizer_file
-from clickwise.llm.tables import stored
-from clickwise.session import prepare
+from clickwise.session import prepare, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
