@@ -94,12 +94,13 @@ def running_max_before(
     return joined.withColumn(out_col, best).drop("_bucket", "_in_max", "_prefix_max")
 
 
-# Failed-login burst state machine, folded over one segment's rows in
-# (epoch_s, seq) order. State: open flag, opening time and seq, last failure
-# time, failure count, and the bursts emitted so far. A row at or after
-# opening + span closes the burst (emitted when it holds at least min_fails
-# failures) and is then handled afresh; a failure opens or joins a burst; a
-# success inside an open burst cancels it.
+# Failed-login burst state machine, folded over one segment's seconds in order.
+# A second holds n failures (the first with number seq) and then perhaps the
+# success that ends the segment. State: open flag, opening time and seq, last
+# failure time, failure count, and the bursts emitted so far. A second at or
+# after opening + span closes the burst (emitted when it holds at least
+# min_fails failures) and is then handled afresh; failures open or join a burst;
+# a success inside an open burst cancels it.
 _BURST_FOLD = """
 aggregate(
   rows,
@@ -107,11 +108,11 @@ aggregate(
                'last', cast(null as bigint), 'cnt', 0L,
                'out', cast(array() as array<struct<first_seq:bigint,first_fail_time:bigint,last_fail_time:bigint,fail_count:bigint>>)),
   (s, r) -> named_struct(
-    'open', r.fail,
+    'open', NOT r.success,
     't0', CASE WHEN s.open AND r.epoch_s < s.t0 + {span} THEN s.t0 ELSE r.epoch_s END,
     'fseq', CASE WHEN s.open AND r.epoch_s < s.t0 + {span} THEN s.fseq ELSE r.seq END,
     'last', r.epoch_s,
-    'cnt', CASE WHEN s.open AND r.epoch_s < s.t0 + {span} THEN s.cnt + 1 ELSE 1L END,
+    'cnt', CASE WHEN s.open AND r.epoch_s < s.t0 + {span} THEN s.cnt + r.n ELSE r.n END,
     'out', CASE WHEN s.open AND r.epoch_s >= s.t0 + {span} AND s.cnt >= {min_fails}
                 THEN array_append(s.out, named_struct('first_seq', s.fseq, 'first_fail_time', s.t0,
                                                       'last_fail_time', s.last, 'fail_count', s.cnt))
@@ -136,10 +137,11 @@ def failure_bursts(
     """Bursts of at least ``min_fails`` failures within ``span`` seconds of the first, with no success inside.
 
     Rows are taken per key in ``(time, seq)`` order. A gap of ``span`` or more
-    between neighbours always closes any open burst, so the sequence is cut
-    into independent segments at such gaps and the state machine folds over
-    each segment separately (in the JVM, with ``aggregate``). A burst still
-    open at the end of a key's data closes there.
+    between neighbours always closes any open burst, and so does a success, so the
+    sequence is cut into independent segments there. The state machine folds over
+    each segment separately (in the JVM, with ``aggregate``), over one entry per
+    second however many failures it holds. A burst still open at the end of a
+    key's data closes there.
     """
     base = events.select(
         F.col(key_col).alias("user_id"),
@@ -147,29 +149,21 @@ def failure_bursts(
         F.col(time_col).alias("epoch_s"),
         F.coalesce(is_failure, F.lit(False)).alias("fail"),
     )
-    with_prev = previous_rows(
-        base, ["user_id"], ["epoch_s", "seq"], F.floor(F.col("epoch_s") / F.lit(bucket_seconds)), ["epoch_s"], 1
+    bucket = F.floor(F.col("epoch_s") / F.lit(bucket_seconds))
+    with_prev = previous_rows(base, ["user_id"], ["epoch_s", "seq"], bucket, ["epoch_s", "fail"], 1)
+    follows = F.coalesce(F.col("prev1.fail") & (F.col("epoch_s") - F.col("prev1.epoch_s") < F.lit(span)), F.lit(False))
+    place = F.struct("epoch_s", "seq")
+    # Successes matter only directly after a failure. A row's segment is the latest segment start at or before it.
+    rows = with_prev.where(F.col("fail") | follows).withColumn("_place", place).withColumn("_start", F.when(~follows, place))
+    placed = running_max_before(rows, ["user_id"], "_place", "_start", bucket, "_earlier")
+    seconds = placed.groupBy("user_id", F.coalesce("_start", "_earlier").alias("_segment"), "epoch_s").agg(
+        F.min(F.when(F.col("fail"), F.col("seq"))).alias("seq"),
+        F.count_if("fail").alias("n"),
+        F.max(~F.col("fail")).alias("success"),
     )
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(
-            F.col("prev1").isNull() | (F.col("epoch_s") - F.col("prev1.epoch_s") >= F.lit(span)),
-            F.struct("epoch_s", "seq"),
-        ),
-    )
-    # The segment of a row is the latest segment start at or before it.
-    marker = F.when(F.col("_start").isNotNull(), F.struct("epoch_s", "seq"))
-    seg = running_max_before(
-        starts.withColumn("_marker", marker).withColumn("_order", F.struct("epoch_s", "seq")),
-        ["user_id"],
-        "_order",
-        "_marker",
-        F.floor(F.col("epoch_s") / F.lit(bucket_seconds)),
-        "_prev_marker",
-    ).withColumn("_segment", F.coalesce(F.col("_marker"), F.col("_prev_marker")))
     fold = F.expr(_BURST_FOLD.format(span=int(span), min_fails=int(min_fails)))
-    segments = seg.groupBy("user_id", "_segment").agg(
-        F.array_sort(F.collect_list(F.struct("epoch_s", "seq", "fail"))).alias("rows")
+    segments = seconds.groupBy("user_id", "_segment").agg(
+        F.array_sort(F.collect_list(F.struct("epoch_s", "seq", "n", "success"))).alias("rows")
     )
     return segments.select("user_id", F.explode(fold).alias("b")).select(
         "user_id",
