@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, UNINSTALL
 from clickwise.sources.csv_lines import parse_behavior_lines
-from clickwise.streaming.stateful import arrival_pairs_stream, event_order_pairs_stream, tag_clicks_stream
+from clickwise.streaming.stateful import arrival_pairs_stream, event_order_pairs_stream, failure_bursts_stream, tag_clicks_stream
 from clickwise.streaming.windowed import windowed_counts, windowed_distinct_counts
 
 HOUR = 3600
@@ -95,6 +95,11 @@ def login_fail_event_order_stream(logins: DataFrame, within: int = 3, disorder:
     return event_order_pairs_stream(logins, within, disorder)
 
 
+def login_failure_bursts_stream(logins: DataFrame, disorder: int = 5) -> DataFrame:
+    """Bursts of failures within 2 seconds, with a bound of ``disorder`` seconds on lateness, continuously."""
+    return failure_bursts_stream(logins, disorder=disorder)
+
+
 def ad_clicks_by_province_stream(tagged: DataFrame, size: int = HOUR, slide: int = 5) -> DataFrame:
     """Kept clicks per province per closed sliding window, from the stream of tagged clicks."""
     counted = F.col("status") == F.lit("kept")

@@ -217,3 +217,61 @@ def event_order_pairs_stream(
     return flagged.groupBy("user_id").applyInPandasWithState(
         step, PAIR_OUTPUT, BUFFER_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+BURST_OUTPUT = "user_id long, first_seq long, first_fail_time long, last_fail_time long, fail_count long"
+BURST_STATE = (
+    "waiting array<struct<epoch_s: long, seq: long, fail: boolean>>, "
+    "open struct<first_seq: long, first_fail_time: long, last_fail_time: long, fail_count: long>"
+)
+
+
+def failure_bursts_stream(logins: DataFrame, span: int = 2, min_fails: int = 2, disorder: int = 5) -> DataFrame:
+    """Bursts of at least ``min_fails`` failures within ``span`` seconds of the first, with no success inside, continuously.
+
+    Rows up to ``disorder`` seconds behind the newest time are used. A user's
+    state holds the rows that the watermark has not passed and the open burst. It
+    goes once the watermark is ``span`` seconds past the last of them.
+    """
+    flagged = logins.select(
+        "user_id",
+        "seq",
+        "epoch_s",
+        F.coalesce(F.col("event_type") == F.lit("fail"), F.lit(False)).alias("fail"),
+        F.timestamp_seconds("epoch_s").alias("event_ts"),
+    ).withWatermark("event_ts", f"{disorder * 1000 + 1} milliseconds")  # Spark drops rows that equal the watermark
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting, burst = state.get if state.exists else ([], None)
+        rows = [tuple(r) for r in waiting]
+        for chunk in chunks:
+            rows += zip(chunk["epoch_s"].tolist(), chunk["seq"].tolist(), chunk["fail"].tolist())
+        rows.sort()
+        passed = state.getCurrentWatermarkMs() // 1000
+        closed = []
+        for t, seq, fail in (r for r in rows if r[0] <= passed):
+            if burst and t >= burst[1] + span:
+                closed.append(burst)
+                burst = None
+            if not fail:
+                burst = None
+            elif burst:
+                burst = (burst[0], burst[1], t, burst[3] + 1)
+            else:
+                burst = (seq, t, t, 1)
+        if burst and passed + 1 >= burst[1] + span:
+            closed.append(burst)
+            burst = None
+        rows = [r for r in rows if r[0] > passed]
+        if rows or burst:
+            state.update((rows, burst))
+            state.setTimeoutTimestamp((max([r[0] for r in rows] + [burst[1] if burst else 0]) + span) * 1000)
+        elif state.exists:
+            state.remove()
+        found = [(key[0], *b) for b in closed if b[3] >= min_fails]
+        if found:
+            yield pd.DataFrame(found, columns=["user_id", "first_seq", "first_fail_time", "last_fail_time", "fail_count"])
+
+    return flagged.groupBy("user_id").applyInPandasWithState(
+        step, BURST_OUTPUT, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )

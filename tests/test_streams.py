@@ -44,3 +44,18 @@ def test_failures_up_to_five_seconds_late_count(spark, tmp_path, first, warnings
     ]
     found = run_in_parts(spark, tmp_path, "login_log", streams.login_fail_event_order_stream, parts)
     assert found.where(F.col("user_id") == 1).count() == warnings
+
+
+def test_bursts_across_restarts(spark, tmp_path):
+    def login(seq, user, t, event="fail"):
+        return (seq, user, "ip", event, t)
+
+    parts = [
+        [login(1, 1, 100), login(2, 2, 101), login(3, 3, 100)],
+        [login(4, 1, 101), login(5, 2, 102, "success"), login(6, 2, 102), login(7, 1, 102)],
+        [login(8, 3, 101), login(9, 9, 106, "success")],  # five seconds late, then time moves on
+        [login(10, 9, 500, "success")],
+        [login(11, 9, 900, "success")],
+    ]
+    found = run_in_parts(spark, tmp_path, "login_log", streams.login_failure_bursts_stream, parts)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 100, 101, 2), (3, 3, 100, 101, 2)]
