@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickwise.operators.windows import sliding_counts
 from clickwise.sources.tables import SCHEMAS, read_table_stream
 from clickwise.streaming import jobs as streams
+from clickwise.streaming.revised import start_revised_counts
 
 DAY = 86400
 
@@ -59,3 +61,16 @@ def test_bursts_across_restarts(spark, tmp_path):
     ]
     found = run_in_parts(spark, tmp_path, "login_log", streams.login_failure_bursts_stream, parts)
     assert sorted(map(tuple, found.collect())) == [(1, 1, 100, 101, 2), (3, 3, 100, 101, 2)]
+
+
+def test_revised_counts_include_late_rows(spark, tmp_path):
+    parts = [[("/a", 3595), ("/b", 3601)], [("/a", 9000), ("/a", 9000)], [("/a", 3598), ("/b", 20)]]
+    for rows in parts:
+        spark.createDataFrame(rows, "url string, t long").write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema("url string, t long").parquet(f"{tmp_path}/in")
+        folders = (f"{tmp_path}/{name}" for name in ("out", "panes", "ckpt"))
+        start_revised_counts(stream, "t", "url", 600, 5, "views", *folders).awaitTermination()
+    rows = spark.createDataFrame([r for part in parts for r in part], "url string, t long")
+    want = sliding_counts(rows, "t", "url", 600, 5, "views")
+    found = spark.read.parquet(f"{tmp_path}/out").select(want.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
