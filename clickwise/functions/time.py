@@ -54,6 +54,13 @@ def day_of(epoch_s: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_col(epoch_s) / F.lit(86400)).cast("int"))
 
 
+def day_number(epoch_s: Column | str) -> Column:
+    """Whole days from 1970-01-01 to an epoch-seconds column, rounded down; exact for any 64-bit number."""
+    c = _col(epoch_s)
+    whole = F.call_function("div", c, F.lit(86400))
+    return F.when(c % 86400 < 0, whole - 1).otherwise(whole)
+
+
 def format_epoch_ms(epoch_ms: Column | str, fraction_digits: int = 1) -> Column:
     """Render epoch milliseconds in UTC as ``yyyy-MM-dd HH:mm:ss`` plus a fraction.
 

@@ -5,7 +5,7 @@ Each ``*_stream`` function turns a streaming DataFrame of typed records (from
 the same schema) into the job's result stream. ``start`` writes a result
 stream to a Parquet table with a checkpoint, so a stopped query resumes where
 it left off without losing or repeating output. Continuous rankings are started
-by ``ranked.start_sliding_top_n``.
+by ``ranked.start_sliding_top_n``, loads of raw lines by ``loads.start_load``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, UNINSTALL
-from clickwise.sources.csv_lines import parse_behavior_lines
 from clickwise.streaming.stateful import arrival_pairs_stream, event_order_pairs_stream, failure_bursts_stream, tag_clicks_stream
 from clickwise.streaming.windowed import windowed_counts, windowed_distinct_counts
 
@@ -85,11 +84,6 @@ def login_fail_arrival_stream(logins: DataFrame, within: int = 2) -> DataFrame:
     return arrival_pairs_stream(logins, within)
 
 
-def behavior_ingest_stream(lines: DataFrame) -> DataFrame:
-    """Typed behaviour rows from a stream of raw lines (``line_no, value``); malformed lines are skipped."""
-    return parse_behavior_lines(lines.withColumn("kind", F.lit("behavior")))
-
-
 def login_fail_event_order_stream(logins: DataFrame, within: int = 3, disorder: int = 5) -> DataFrame:
     """Adjacent failures under ``within`` seconds apart in event order, with a bound of ``disorder`` seconds on lateness, continuously."""
     return event_order_pairs_stream(logins, within, disorder)

@@ -6,8 +6,8 @@ micro-batch:
 
 1. sums its rows per (key, pane) and appends them to a pane table partitioned
    by hour, under the batch id (a replayed batch overwrites its own files);
-2. records its largest event time, so the watermark after the batch is
-   ``floor((max time - disorder) / slide) * slide`` over all batches so far;
+2. records the largest event time so far, so the watermark after the batch is
+   ``floor((max time - disorder) / slide) * slide``;
 3. ranks the windows that this watermark closed (ends after the previous
    watermark, up to the new one) from the pane counts of their time span, with
    the exact batch top-N, and writes them under the batch id.
@@ -36,6 +36,15 @@ def _watermark(max_time: int | None, disorder: int, slide: int) -> int | None:
     return (int(max_time) - disorder) // slide * slide
 
 
+def newest_times(batch: DataFrame, batch_id: int, time_col: str, path: str) -> tuple[int | None, int | None]:
+    """The largest event time before and after ``batch``; the latter is stored in ``path`` for the next batch."""
+    spark = batch.sparkSession
+    before = spark.read.parquet(f"{path}/batch_id={batch_id - 1}").first()[0] if batch_id else None
+    now = max((t for t in (before, batch.agg(F.max(time_col)).first()[0]) if t is not None), default=None)
+    spark.createDataFrame([(now,)], "max_time bigint").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return before, now
+
+
 def start_sliding_top_n(
     stream: DataFrame,
     time_col: str,
@@ -65,13 +74,7 @@ def start_sliding_top_n(
             .partitionBy("bucket", "batch_id")
             .parquet(panes_path)
         )
-        batch_max = batch.agg(F.max(time_col)).first()[0]
-        spark.createDataFrame([(batch_id, batch_max)], "batch_id bigint, max_time bigint").write.mode("overwrite").parquet(
-            f"{progress_path}/batch_id={batch_id}"
-        )
-        progress = spark.read.parquet(progress_path)
-        before = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_time")).first()[0]
-        now = progress.where(F.col("batch_id") <= batch_id).agg(F.max("max_time")).first()[0]
+        before, now = newest_times(batch, batch_id, time_col, progress_path)
         low, high = _watermark(before, disorder, slide), _watermark(now, disorder, slide)
         if high is None or (low is not None and high <= low):
             return

@@ -1,9 +1,10 @@
-"""Sliding counts kept current in a table, late rows included.
+"""Sliding counts and rankings that are revised as late rows arrive.
 
 Each micro-batch adds its counts per pane to a pane table under its batch id, and
 then computes anew only the hours of windows that its rows touch. Those partitions
 of the result are replaced whole, so a batch that runs again after a failure counts
-nothing twice, and no window holds a key twice.
+nothing twice, and no window holds a key twice. Rankings are not replaced but
+appended: each batch adds a revision of every open window that it touches.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.functions.time import floor_to
-from clickwise.operators.windows import pane_counts, sliding_counts
+from clickwise.operators.topn import top_n_over_runs
+from clickwise.operators.windows import count_intervals, pane_counts, sliding_counts
+from clickwise.streaming.ranked import newest_times
 
 HOUR = 3600
 
@@ -27,6 +30,14 @@ def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
     writer.partitionBy(*columns).parquet(path)
 
 
+def _add_panes(batch: DataFrame, batch_id: int, time_col: str, key: str, slide: int, path: str) -> DataFrame:
+    """Add the counts of ``batch`` to the pane table at ``path`` and return all panes up to this batch."""
+    new = pane_counts(batch, time_col, key, slide)
+    new = new.withColumns({"bucket": floor_to(F.col("pane"), HOUR), "batch_id": F.lit(batch_id).cast("long")})
+    _replace_partitions(new, path, "bucket", "batch_id")
+    return batch.sparkSession.read.schema(new.schema).parquet(path).where(F.col("batch_id") <= batch_id)
+
+
 def start_revised_counts(
     stream: DataFrame,
     time_col: str,
@@ -42,10 +53,7 @@ def start_revised_counts(
     """Start a query that keeps one row per sliding window and ``key`` in ``output``, partitioned by ``hour`` of the window end."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = pane_counts(batch, time_col, key, slide)
-        new = new.withColumns({"bucket": floor_to(F.col("pane"), HOUR), "batch_id": F.lit(batch_id).cast("long")})
-        _replace_partitions(new, state_dir, "bucket", "batch_id")
-        panes = batch.sparkSession.read.schema(new.schema).parquet(state_dir).where(F.col("batch_id") <= batch_id)
+        panes = _add_panes(batch, batch_id, time_col, key, slide, state_dir)
         added = panes.where(F.col("batch_id") == batch_id).select("pane").distinct()
         touched = added.select(_hours(F.col("pane") + slide, F.col("pane") + size).alias("hour")).distinct()
         needed = touched.select(_hours(F.col("hour") - size, F.col("hour")).alias("bucket")).distinct()
@@ -57,3 +65,43 @@ def start_revised_counts(
     writer = stream.select(key, time_col).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def start_revised_top_n(
+    stream: DataFrame,
+    time_col: str,
+    key: str,
+    size: int,
+    slide: int,
+    n: int,
+    count_name: str,
+    output: str,
+    state_dir: str,
+    checkpoint: str,
+    lateness: int,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start a query that ranks every sliding window anew whenever rows arrive for it.
+
+    Each micro-batch appends the top ``n`` of the windows it touches to ``output``,
+    under its number in ``batch_id``; the highest one is a window's latest ranking.
+    A window is final once an event ``lateness`` seconds past its end has been seen
+    in an earlier batch: later rows no longer change it.
+    """
+    panes_path, progress_path = f"{state_dir}/panes", f"{state_dir}/progress"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before, _ = newest_times(batch, batch_id, time_col, progress_path)
+        panes = _add_panes(batch, batch_id, time_col, key, slide, panes_path)
+        ends = F.explode(F.sequence(F.col("pane") + slide, F.col("pane") + size, F.lit(slide).cast("long")))
+        touched = panes.where(F.col("batch_id") == batch_id).select("pane").distinct().select(ends.alias("window_end")).distinct()
+        if before is not None:
+            touched = touched.where(F.col("window_end") > before - lateness)
+        needed = touched.select(_hours(F.col("window_end") - size, F.col("window_end") - slide).alias("bucket")).distinct()
+        runs = count_intervals(panes.join(needed, "bucket", "left_semi"), "pane", [key], size, slide, weight=F.col("count"))
+        ranked = top_n_over_runs(runs, key, slide, size, n, count_name).join(touched, "window_end", "left_semi")
+        ranked.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = stream.select(key, time_col).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

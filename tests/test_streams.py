@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from clickwise.operators.windows import sliding_counts
 from clickwise.sources.tables import SCHEMAS, read_table_stream
 from clickwise.streaming import jobs as streams
-from clickwise.streaming.revised import start_revised_counts
+from clickwise.streaming.loads import load_log_files
+from clickwise.streaming.revised import start_revised_counts, start_revised_top_n
 
 DAY = 86400
 
@@ -74,3 +75,47 @@ def test_revised_counts_include_late_rows(spark, tmp_path):
     want = sliding_counts(rows, "t", "url", 600, 5, "views")
     found = spark.read.parquet(f"{tmp_path}/out").select(want.columns)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_rankings_are_revised_until_late_rows_are_too_late(spark, tmp_path):
+    parts = [[("/a", 1000)], [("/b", 1001), ("/b", 1001), ("/a", 1700)], [("/c", 1002), ("/c", 1002), ("/c", 1002)]]
+    for rows in parts:
+        spark.createDataFrame(rows, "url string, t long").write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema("url string, t long").parquet(f"{tmp_path}/in")
+        folders = (f"{tmp_path}/{name}" for name in ("out", "state", "ckpt"))
+        start_revised_top_n(stream, "t", "url", 600, 5, 1, "views", *folders, lateness=110).awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out")
+
+    def revisions(end):
+        return [(r.batch_id, r.url, r.views) for r in found.where(F.col("window_end") == end).orderBy("batch_id").collect()]
+
+    assert revisions(1590) == [(0, "/a", 1), (1, "/b", 2)]  # final: 1700 is 110 past its end
+    assert revisions(1595) == [(0, "/a", 1), (1, "/b", 2), (2, "/c", 3)]
+    assert revisions(2300) == [(1, "/a", 1)]
+
+
+def test_log_files_are_loaded_once(spark, tmp_path):
+    def add(kind, name, text):
+        (tmp_path / "logs" / kind).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "logs" / kind / name).write_bytes(text.encode())
+
+    def load():
+        return {tuple(r) for r in load_log_files(spark, f"{tmp_path}/logs", f"{tmp_path}/tables").collect()}
+
+    # Made-up lines; a carriage return or U+2028 ends no line.
+    add("behavior", "a.txt", "1,2,3,pv,86400\r\n1,2,3,p\u2028v,86399\n\n1,2,3,pv,-1\n1,2,3,pv,-9223372036854775808\n")
+    add("ad_click", "a.txt", "1,2,north,town,5\n1,2,north,town,5")
+    add("login", "a.txt", "")
+    add("access", "a.txt", "ip - - 02/01/1970:00:00:00 +0800 GET /a\nip - - 32/01/1970:00:00:00 +0800 GET /a\n")
+    first = {
+        ("behavior", 1, 1), ("behavior", 0, 1), ("behavior", None, 1), ("behavior", -1, 1), ("behavior", -106751991167301, 1),
+        ("ad_click", 0, 2), ("access", 1, 1), ("access", None, 1),
+    }
+    assert load() == first
+    assert load() == first
+    add("login", "b.txt", "1,ip,fail,7\nx,ip,fail,7\n")
+    assert load() == first | {("login", 0, 1), ("login", None, 1)}
+    malformed = spark.read.parquet(f"{tmp_path}/tables/malformed")
+    assert {(r.source, r.value) for r in malformed.collect()} == {
+        ("behavior", ""), ("login", "x,ip,fail,7"), ("access", "ip - - 32/01/1970:00:00:00 +0800 GET /a")
+    }
