@@ -3,18 +3,23 @@
 Each function takes a ``SparkSession`` and the folder that holds the tables
 (``user_behavior``, ``access_log``, ``marketing_events``, ``ad_click_log``,
 ``login_log``, ``csv_lines``) and returns the job's result as a lazy
-``DataFrame``. Write it with ``write_table`` or read it with ``collect``.
+``DataFrame``. Jobs that take ``output`` first write their tables to that folder,
+by default a fresh one in the shared checkpoint folder, and return the main table
+as written. They never replace a table that is already there.
 The analyses themselves live in ``clickwise.plans`` and take DataFrames, so
 they serve any source of the same schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickwise.functions.time import day_of
 from clickwise.plans import ads, estimates, journeys, logins, marketing, quality, traffic, trending
-from clickwise.session import prepare
+from clickwise.session import new_run_dir, prepare
 from clickwise.sources import csv_lines as csv
+from clickwise.sources.access_log import malformed_access_lines, tag_access_log
 from clickwise.sources.access_log import parse_access_log as _parse_access_log
 from clickwise.sources.console import console_lines
 from clickwise.sources.tables import read_table
@@ -30,23 +35,30 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
     return _parse_access_log(_table(spark, base, "access_log"))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a job result as Parquet, optionally partitioned (for example by ``window_start`` day)."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _output(spark: SparkSession, output: str | None, job: str) -> str:
+    return (output or new_run_dir(spark, job)).rstrip("/")
+
+
+def write_table(df: DataFrame, path: str, partition_by: Column | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path``, in one folder per value of ``partition_by``, and read it back."""
+    if partition_by is None:
+        df.write.parquet(path)
+    else:
+        df.withColumn("part", partition_by).write.partitionBy("part").parquet(path)
+    return df.sparkSession.read.parquet(path).select(df.columns)
 
 
 # What is trending.
-def hot_items(spark: SparkSession, base: str) -> DataFrame:
-    """Top 3 items by page views in every 1 hour window sliding by 5 seconds."""
-    return trending.hot_items(_table(spark, base, "user_behavior"))
+def hot_items(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Top 3 items by page views in every 1 hour window sliding by 5 seconds, written as ``hot_items``."""
+    ranked = trending.hot_items(_table(spark, base, "user_behavior"))
+    return write_table(ranked, f"{_output(spark, output, 'hot_items')}/hot_items")
 
 
-def item_view_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Page views per item in every 1 hour window sliding by 5 seconds."""
-    return trending.item_view_counts(_table(spark, base, "user_behavior"))
+def item_view_counts(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Page views per item in every 1 hour window sliding by 5 seconds, written as ``item_view_counts`` by day."""
+    counts = trending.item_view_counts(_table(spark, base, "user_behavior"))
+    return write_table(counts, f"{_output(spark, output, 'item_view_counts')}/item_view_counts", day_of("window_start"))
 
 
 def hot_categories(spark: SparkSession, base: str) -> DataFrame:
@@ -61,12 +73,18 @@ def hot_items_per_category(spark: SparkSession, base: str) -> DataFrame:
 
 def hot_items_report_text(spark: SparkSession, base: str) -> DataFrame:
     """Each hot-items window rendered as one text block."""
-    return trending.hot_items_report(hot_items(spark, base))
+    return trending.hot_items_report(trending.hot_items(_table(spark, base, "user_behavior")))
 
 
-def hot_urls(spark: SparkSession, base: str) -> DataFrame:
-    """Top 5 URLs in every 10 minute window sliding by 5 seconds."""
-    return trending.hot_urls(_requests(spark, base))
+def hot_urls(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Top 5 URLs in every 10 minute window sliding by 5 seconds, written as ``hot_urls``.
+
+    The table ``line_counts`` beside it tells how many log lines were well formed and how many were not.
+    """
+    output = _output(spark, output, "hot_urls")
+    lines = tag_access_log(_table(spark, base, "access_log"))
+    write_table(lines.groupBy("well_formed").agg(F.count("*").alias("lines")), f"{output}/line_counts")
+    return write_table(trending.hot_urls(_requests(spark, base)), f"{output}/hot_urls")
 
 
 def url_view_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -76,7 +94,7 @@ def url_view_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def hot_urls_report_text(spark: SparkSession, base: str) -> DataFrame:
     """Each hot-URLs window rendered as one text block."""
-    return trending.hot_urls_report(hot_urls(spark, base))
+    return trending.hot_urls_report(trending.hot_urls(_requests(spark, base)))
 
 
 # How much traffic.
@@ -153,9 +171,10 @@ def window_bounds_as_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Who is click-spamming.
-def ad_click_status(spark: SparkSession, base: str) -> DataFrame:
-    """Every ad click tagged kept, warned or dropped under the daily cap."""
-    return ads.ad_click_status(_table(spark, base, "ad_click_log"))
+def ad_click_status(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Every ad click tagged kept, warned or dropped under the daily cap, written as ``ad_click_status``."""
+    tagged = ads.ad_click_status(_table(spark, base, "ad_click_log"))
+    return write_table(tagged, f"{_output(spark, output, 'ad_click_status')}/ad_click_status")
 
 
 def ad_click_warnings(spark: SparkSession, base: str) -> DataFrame:
@@ -168,9 +187,16 @@ def ad_click_cap_no_reset(spark: SparkSession, base: str) -> DataFrame:
     return ads.ad_click_cap_no_reset(_table(spark, base, "ad_click_log"))
 
 
-def ad_clicks_by_province(spark: SparkSession, base: str) -> DataFrame:
-    """Capped ad clicks per province in 1 hour windows sliding by 5 seconds."""
-    return ads.ad_clicks_by_province(_table(spark, base, "ad_click_log"))
+def ad_clicks_by_province(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Capped ad clicks per province in 1 hour windows sliding by 5 seconds.
+
+    Writes the clicks under the cap as ``kept_clicks`` and the warnings about the others as ``warnings``.
+    """
+    output = _output(spark, output, "ad_clicks_by_province")
+    clicks = _table(spark, base, "ad_click_log")
+    kept = write_table(ads.kept_clicks(clicks), f"{output}/kept_clicks")
+    write_table(ads.ad_click_warnings(clicks), f"{output}/warnings")
+    return ads.kept_by_province(kept)
 
 
 def hot_ads(spark: SparkSession, base: str) -> DataFrame:
@@ -226,19 +252,26 @@ def access_late_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Ingest.
-def parse_behavior_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Typed behaviour records from raw behaviour lines."""
-    return csv.parse_behavior_lines(_table(spark, base, "csv_lines"))
+def _parsed_lines(spark: SparkSession, base: str, layout: csv.Layout, output: str | None) -> DataFrame:
+    output = _output(spark, output, f"{layout.kind}_lines")
+    lines = csv.lines_of_kind(_table(spark, base, "csv_lines"), layout.kind)
+    write_table(csv.malformed_lines(lines, layout), f"{output}/malformed")
+    return write_table(csv.parse_lines(lines, layout), f"{output}/{layout.kind}")
 
 
-def parse_ad_click_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Typed ad click records from raw ad click lines."""
-    return csv.parse_ad_click_lines(_table(spark, base, "csv_lines"))
+def parse_behavior_lines(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Typed behaviour records from raw behaviour lines, written as ``behavior``; the other lines as ``malformed``."""
+    return _parsed_lines(spark, base, csv.BEHAVIOR_LAYOUT, output)
 
 
-def parse_login_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Typed login records from raw login lines."""
-    return csv.parse_login_lines(_table(spark, base, "csv_lines"))
+def parse_ad_click_lines(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Typed ad click records from raw ad click lines, written as ``ad_click``; the other lines as ``malformed``."""
+    return _parsed_lines(spark, base, csv.AD_CLICK_LAYOUT, output)
+
+
+def parse_login_lines(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Typed login records from raw login lines, written as ``login``; the other lines as ``malformed``."""
+    return _parsed_lines(spark, base, csv.LOGIN_LAYOUT, output)
 
 
 def malformed_csv_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -246,14 +279,20 @@ def malformed_csv_lines(spark: SparkSession, base: str) -> DataFrame:
     return csv.malformed_csv_lines(_table(spark, base, "csv_lines"))
 
 
-def parse_access_log(spark: SparkSession, base: str) -> DataFrame:
-    """Typed requests from raw access log lines."""
-    return _requests(spark, base)
+def parse_access_log(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Typed requests from raw access log lines, written as ``access``; the other lines as ``malformed``."""
+    output = _output(spark, output, "access_lines")
+    write_table(malformed_access_lines(_table(spark, base, "access_log")), f"{output}/malformed")
+    return write_table(_requests(spark, base), f"{output}/access")
+
 
+def publish_lines_to_topic(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Publish every raw behaviour line as a record of ``behavior_topic``, a folder that other jobs can read as a stream.
 
-def publish_lines_to_topic(spark: SparkSession, base: str) -> DataFrame:
-    """The records that publishing every raw behaviour line produces (see ``sources.topics.publish_lines``)."""
-    return topic_records(csv.lines_of_kind(_table(spark, base, "csv_lines"), "behavior"))
+    ``sources.topics.publish_lines`` sends the same records to a Kafka topic.
+    """
+    records = topic_records(csv.lines_of_kind(_table(spark, base, "csv_lines"), "behavior"))
+    return write_table(records, f"{_output(spark, output, 'publish_lines')}/behavior_topic")
 
 
 def console_report_sink(spark: SparkSession, base: str) -> DataFrame:

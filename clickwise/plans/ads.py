@@ -41,14 +41,14 @@ def ad_click_status(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
 
 
 def kept_clicks(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
-    """The clicks under the daily cap, one row each (``kept_copies`` is 1).
+    """The clicks under the daily cap, with their ``click_day``.
 
     Spark cuts each (user, ad, day) to its first ``cap`` rows before it shuffles
     them, so a spamming user's day never meets in one task.
     """
     order = Window.partitionBy(*DAILY_GROUP).orderBy("epoch_s", "seq")
     numbered = _with_day(clicks).withColumn("click_number", F.row_number().over(order))
-    return numbered.where(F.col("click_number") <= cap).withColumn("kept_copies", F.lit(1)).drop("click_number")
+    return numbered.where(F.col("click_number") <= cap).drop("click_number")
 
 
 def ad_click_warnings(clicks: DataFrame, cap: int = DAILY_CAP, message: str = WARNING_MESSAGE) -> DataFrame:
@@ -69,7 +69,11 @@ def ad_click_cap_no_reset(clicks: DataFrame, cap: int = DAILY_CAP, message: str
 
 def ad_clicks_by_province(clicks: DataFrame, cap: int = DAILY_CAP, size: int = 3600, slide: int = 5) -> DataFrame:
     """Kept clicks per province (exact text) per sliding window: ``window_start, window_end, province, click_count``."""
-    kept = kept_clicks(clicks.select("seq", "user_id", "ad_id", "province", "epoch_s"), cap)
+    return kept_by_province(kept_clicks(clicks.select("seq", "user_id", "ad_id", "province", "epoch_s"), cap), size, slide)
+
+
+def kept_by_province(kept: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
+    """``ad_clicks_by_province`` from clicks that are already under the cap."""
     return sliding_counts(kept, "epoch_s", ["province"], size, slide, "click_count")
 
 

@@ -15,10 +15,11 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Enable adaptive query execution with skew-join handling on ``spark``."""
+    """Enable adaptive query execution with skew-join handling on ``spark``, and writing to a few partitions without a sort."""
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "10")
     return spark
 
 

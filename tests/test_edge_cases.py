@@ -148,7 +148,7 @@ def test_daily_cap(spark, n, warnings):
 
 def test_cap_resets_each_day(spark):
     df = _clicks(spark, 101, day_offsets=(0, 1))
-    kept = ads.kept_clicks(df).agg(F.sum("kept_copies")).first()[0]
+    kept = ads.kept_clicks(df).count()
     assert kept == 200
     assert ads.ad_click_warnings(df).count() == 2
     assert ads.ad_click_cap_no_reset(df).count() == 1
