@@ -1,9 +1,10 @@
 """Near-duplicate documents: ProbMinHash signatures, banding, exact verification and components.
 
-The signature of a text's word shingles, weighted by their counts, comes from
-one Poisson process a shingle: arrivals fall on random slots, each slot keeps
-its first arrival, and a process ends once it is later than every slot. Two
-signatures agree in a slot with the probability Jaccard similarity of the texts.
+The signature of a text's distinct word shingles comes from one Poisson process
+a shingle: arrivals fall on random slots, each slot keeps its first arrival, and
+a process ends once it is later than every slot. Two signatures agree in a slot
+with the probability Jaccard similarity of the texts, which for shingles of equal
+weight is the Jaccard similarity that is verified.
 Texts that agree in a whole band of slots are compared exactly.
 
 Equal texts are one text until the end. In a bucket of many texts, comparing all
@@ -73,17 +74,17 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int = SHINGLE_WO
     return hashes, rows
 
 
-def signatures(hashes: np.ndarray, rows: np.ndarray, n_rows: int, slots: int) -> np.ndarray:
-    """The ProbMinHash signature (``n_rows`` x ``slots``) of each row's weighted elements.
+def signatures(hashes: np.ndarray, rows: np.ndarray, n_rows: int, slots: int, weighted: bool = True) -> np.ndarray:
+    """The ProbMinHash signature (``n_rows`` x ``slots``) of each row's elements.
 
-    An element that occurs w times in a row has arrivals at rate w.
+    If ``weighted``, an element that occurs w times in a row has arrivals at rate w, else at rate 1.
     """
     order = np.lexsort((hashes, rows))
     hashes, rows = hashes[order], rows[order]
     new = np.ones(len(rows), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
     starts = np.flatnonzero(new)
-    weights = np.diff(np.append(starts, len(rows)))
+    weights = np.diff(np.append(starts, len(rows))) if weighted else np.ones(len(starts))
     hashes, rows = hashes[starts], rows[starts]
 
     first = np.full(n_rows * slots, np.inf)
@@ -109,7 +110,8 @@ def banded(documents: DataFrame) -> DataFrame:
         for part in slices(batches, "text"):
             words, counts = word_hashes(part.column("text"))
             hashes, rows = shingle_hashes(words, counts)
-            slots = signatures(hashes, rows, len(counts), BANDS * BAND_SLOTS).reshape(len(counts), BANDS, BAND_SLOTS)
+            slots = signatures(hashes, rows, len(counts), BANDS * BAND_SLOTS, weighted=False)
+            slots = slots.reshape(len(counts), BANDS, BAND_SLOTS)
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), slots.shape[:2])
             for k in range(BAND_SLOTS):
                 bands = mixed(bands ^ slots[:, :, k])
