@@ -7,10 +7,12 @@ with the probability Jaccard similarity of the texts, which for shingles of equa
 weight is the Jaccard similarity that is verified.
 Texts that agree in a whole band of slots are compared exactly.
 
-Equal texts are one text until the end. In a bucket of many texts, comparing all
-pairs would grow with the square of its size, so there each text is compared
-with the bucket's hubs only: the texts that meet the most others, which are those
-closest to what the whole family was copied from.
+Equal texts are one text until the end. In a bucket of many texts, each text is
+first compared with the bucket's hubs only: the texts that meet the most others,
+which are those closest to what the whole family was copied from. That puts most
+of a family in one class. Pairs of such buckets that still lie in different
+classes are then compared in blocks, so that a text moves once a block and not
+once a pair.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -35,9 +38,12 @@ LEAST_SIMILARITY = 0.8
 #: A pair of similarity 0.8 meets in fewer than MEETINGS bands once in 20,000 times.
 BANDS, BAND_SLOTS, MEETINGS = 32, 5, 2
 
-#: Up to this many texts in a bucket, all pairs are compared; beyond it, each text with this many hubs.
+#: Up to this many texts in a bucket, all pairs are compared at once; beyond it, first each text with this many hubs.
 SMALL_BUCKET, HUBS = 16, 8
 
+#: A block holds about this many texts, where one counts once more for each ``LONG_TEXT`` bytes.
+BLOCK, LONG_TEXT = 1024, 8192
+
 _SPACE = r"[\t-\r]+"
 
 
@@ -126,12 +132,15 @@ def banded(documents: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``texts`` (doc_id, bands) that meet in several bands."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """(doc_id, band, size) for every band that several ``texts`` (doc_id, bands) have in common."""
     placed = texts.select("doc_id", F.explode("bands").alias("band"))
     sizes = placed.groupBy(F.struct("band").alias("bucket")).agg(F.count("*").alias("size")).where("size > 1")
-    placed = placed.join(sizes.select(F.col("bucket.band").alias("band"), "size"), "band")
-    buckets = stored(placed, "buckets")
+    return placed.join(sizes.select(F.col("bucket.band").alias("band"), "size"), "band")
+
+
+def candidate_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that meet in several small ``buckets``, or in large ones of which one of them is a hub."""
     met = buckets.groupBy(F.struct("doc_id").alias("text")).agg(F.sum("size").alias("met"))
     ranked = Window.partitionBy("band").orderBy(F.desc("met"), "doc_id")
     hubs = (
@@ -181,6 +190,86 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def linked_in_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the classes of similar texts in one or two groups of a family.
+
+    ``rows`` (doc_id, class_id, bands, text, part) are compared within their
+    group, or if there are two, across. Texts whose classes are joined already
+    are not compared.
+    """
+    part, ids = rows["part"].to_numpy(), rows["doc_id"].to_numpy()
+    across = part.min() != part.max()
+    label = np.unique(rows["class_id"].to_numpy(), return_inverse=True)[1]
+    bands = np.stack(rows["bands"].to_numpy())
+    hashes, texts = shingle_hashes(*word_hashes(pa.array(rows["text"], pa.string())))
+    known, shingles = np.unique(hashes, return_inverse=True)
+    texts, shingles = np.divmod(np.unique(texts * len(known) + shingles), len(known))
+    sizes = np.bincount(texts, minlength=len(rows))
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    held = np.zeros(len(known), bool)
+    links = []
+    for i in np.flatnonzero(part == part.min()):
+        near = (label != label[i]) & (np.minimum(sizes, sizes[i]) >= LEAST_SIMILARITY * np.maximum(sizes, sizes[i]))
+        near &= part != part[i] if across else np.arange(len(rows)) > i
+        near = np.flatnonzero(near)
+        near = near[(bands[near] == bands[i]).sum(axis=1) >= MEETINGS]
+        if not len(near):
+            continue
+        held[shingles[starts[i] : ends[i]]] = True
+        for j in near:
+            if label[j] != label[i]:
+                shared = np.count_nonzero(held[shingles[starts[j] : ends[j]]])
+                if shared >= LEAST_SIMILARITY * (sizes[i] + sizes[j] - shared):
+                    links.append((ids[i], ids[j]))
+                    label[label == label[j]] = label[i]
+        held[shingles[starts[i] : ends[i]]] = False
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def links_between_classes(buckets: DataFrame, texts: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) between similar texts that share a large bucket but lie in different ``classes`` (member, component).
+
+    Texts that large buckets connect are a family. Its largest class is cut into
+    groups and so is the rest; each group of the rest meets every group in a
+    block of its own, and groups of the largest class don't meet.
+    """
+    large = buckets.where(F.col("size") > SMALL_BUCKET).select("band", "doc_id")
+    first = large.groupBy(F.struct("band").alias("bucket")).agg(F.min("doc_id").alias("b"))
+    ties = large.join(first.select(F.col("bucket.band").alias("band"), "b"), "band").select(F.col("doc_id").alias("a"), "b")
+    families = components(ties).select(F.col("member").alias("doc_id"), F.col("component").alias("family"))
+    classes = classes.select(F.col("member").alias("doc_id"), "component")
+    members = families.join(classes, "doc_id", "left").select("doc_id", "family", F.coalesce("component", "doc_id").alias("class_id"))
+    split = members.groupBy("family").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
+    members = stored(members.join(split.select("family"), "family"), "split-families")
+
+    words = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    members = members.join(texts.select("doc_id", "bands"), "doc_id").join(words, "doc_id").dropDuplicates(["doc_id"])
+    members = stored(members, "family-texts")
+    weight = F.sum(1 + F.floor(F.octet_length("text") / LONG_TEXT))
+    sizes = members.groupBy("family", "class_id").agg(weight.alias("weight"))
+    sizes = sizes.groupBy("family").agg(
+        F.max(F.struct("weight", "class_id")).alias("main"), F.sum("weight").alias("weight")
+    )
+    sizes = sizes.select(
+        "family",
+        F.col("main.class_id").alias("main"),
+        F.ceil(F.col("main.weight") / BLOCK).alias("n_main"),
+        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK).alias("n_rest"),
+    )
+    spread = F.xxhash64("doc_id")
+    part = F.when(F.col("class_id") == F.col("main"), F.pmod(spread, "n_main")).otherwise(F.col("n_main") + F.pmod(spread, "n_rest"))
+    others = F.expr("explode(sequence(if(part < n_main, n_main, 0L), n_main + n_rest - 1))")
+    blocks = (
+        members.join(sizes, "family")
+        .withColumn("part", part)
+        .withColumn("other", others)
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .select("family", "low", "high", "doc_id", "class_id", "bands", "text", "part")
+    )
+    return blocks.groupBy("family", "low", "high").applyInPandas(linked_in_block, "a long, b long")
+
+
 def duplicate_classes(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id) for every row of ``documents``: the smallest doc_id of its near-duplicates, itself included.
 
@@ -197,8 +286,12 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     copies = stored(known.select("doc_id", "key_a", "key_b").join(first, ["key_a", "key_b"]), "copies")
     distinct = copies.where("doc_id = first_id").select("doc_id").distinct()
     texts = known.join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    pairs = stored(candidate_pairs(texts), "pairs")
+    buckets = stored(shared_buckets(texts), "buckets")
+    pairs = stored(candidate_pairs(buckets), "pairs")
     classes = components(verified(pairs, documents))
+    links = stored(links_between_classes(buckets, texts, classes, documents), "class-links")
+    if not links.isEmpty():
+        classes = components(links.unionByName(classes.select(F.col("member").alias("a"), F.col("component").alias("b"))))
     classes = classes.select(F.struct("member").alias("text"), "component")
     classed = copies.join(classes.select(F.col("text.member").alias("first_id"), "component"), "first_id", "left")
     alone = signed.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("class_id"))
