@@ -18,7 +18,9 @@ from clickwise.llm import (
     line_dedup,
     near_dedup,
     packing,
+    ranked_search,
     section_tokens,
+    shards,
     top_scores,
     wrappers,
 )
@@ -83,3 +85,13 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_dedup.duplicate_classes(_table(spark, base, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle over 8 shards."""
+    return shards.shard_places(_table(spark, base, "documents"))
+
+
+def best_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 documents that match the text of each benchmark item best."""
+    return ranked_search.ranked_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
