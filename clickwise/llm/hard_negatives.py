@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from clickwise.session import stored
 
-#: Rows of a tree, anchors of a block, and the most regions that candidates are dealt to.
-TREE_ROWS, ANCHOR_ROWS, REGIONS = 1 << 12, 1 << 9, 64
+#: Rows of a tree, queries of a block, and the most regions that candidates are dealt to.
+TREE_ROWS, ASKED_ROWS, REGIONS = 1 << 12, 1 << 10, 64
+
+#: Queries that descend a tree together.
+QUERIES_TOGETHER = 1 << 8
 
 #: A node of so few rows has the rows themselves as children.
 LEAF_ROWS = 32
@@ -86,40 +89,64 @@ def grow(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, longest: floa
     return Tree(ids[order], labels[order], vectors[order], np.array(spans), np.array(first), np.array(n_children), longest)
 
 
-def best_first(
-    tree: Tree, query: np.ndarray, k: int, lowest: float, highest: float, wanted: Callable[[slice], np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, scores) of the ``k`` best ``wanted`` rows scoring from ``lowest`` to ``highest``; equal scores go by the smaller id."""
-    scale = np.sqrt((query**2).sum() * tree.longest)
-    margin = 1e-6 * (scale + 1)  # covers rounding
-    ids, scores = np.zeros(0, np.int64), np.zeros(0)
-    heap = [(-np.inf, 0)]
+@dataclass
+class Queries:
+    """Vectors with the rows to find for them: of their label or of others, with scores from ``lowest`` to ``highest``."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    vectors: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    def part(self, start: int) -> Queries:
+        return Queries(*(getattr(self, field.name)[start : start + QUERIES_TOGETHER] for field in fields(self)))
+
+
+def best_first(tree: Tree, queries: Queries, k: int, same_label: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, row, score): the ``k`` best rows of ``tree`` for each query but itself; equal scores go by the smaller id.
+
+    All queries descend together. A node is opened for those that it may still serve.
+    """
+    lowest = queries.lowest.copy()
+    scales = np.sqrt((queries.vectors**2).sum(axis=1) * tree.longest)[:, None]
+    margins = 1e-6 * (scales + 1)  # cover rounding
+    query, row, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    heap = [(-np.inf, 0, np.arange(len(lowest)), np.full(len(lowest), np.inf))]
     while heap:
-        bound, node = heapq.heappop(heap)
-        if -bound < lowest:
-            break
+        _, node, served, bounds = heapq.heappop(heap)
+        served = served[bounds >= lowest[served]]
+        if not len(served):
+            continue
         children = slice(tree.first[node], tree.first[node] + tree.n_children[node])
-        found = tree.centres[children] @ query
-        inner = tree.n_children[children] > 0
-        hits = np.flatnonzero(~inner & (found >= lowest) & (found <= highest) & wanted(children))
-        if len(hits):
-            ids, scores = np.concatenate([ids, tree.ids[children][hits]]), np.concatenate([scores, found[hits]])
-            if len(ids) > k:
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                lowest = max(lowest, scores.min())
-        inner = np.flatnonzero(inner)
+        scores = queries.vectors[served] @ tree.centres[children].T
+        single = tree.n_children[children] == 0
+        at, child = np.nonzero(single & (scores >= lowest[served, None]) & (scores <= queries.highest[served, None]))
+        hit = served[at]
+        wanted = (queries.labels[hit] == tree.labels[children][child]) == same_label
+        wanted &= queries.ids[hit] != tree.ids[children][child]
+        if wanted.any():
+            query = np.concatenate([query, hit[wanted]])
+            row = np.concatenate([row, tree.ids[children][child[wanted]]])
+            score = np.concatenate([score, scores[at[wanted], child[wanted]]])
+            order = np.lexsort((row, -score, query))
+            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            query, row, score = (values[order][place < k] for values in (query, row, score))
+            last = place[place < k] == k - 1
+            lowest[query[last]] = np.maximum(lowest[query[last]], score[last])
+        inner = np.flatnonzero(~single)
         if len(inner):
-            cosines = np.clip(found[inner] / (scale or 1.0), -1, 1)
+            scale, margin = scales[served], margins[served]
+            cosines = np.clip(scores[:, inner] / np.where(scale, scale, 1), -1, 1)
             spans = np.clip(tree.spans[children][inner], -1, 1)
             across = np.sqrt((1 - cosines**2) * (1 - spans**2))
             above = np.where(cosines >= spans, 1, cosines * spans + across) * scale + margin
             below = np.where(cosines <= -spans, -1, cosines * spans - across) * scale - margin
-            for i in np.flatnonzero((above >= lowest) & (below <= highest)):
-                heapq.heappush(heap, (-above[i], int(inner[i]) + children.start))
-    best = np.lexsort((ids, -scores))
-    return ids[best], scores[best]
+            useful = (above >= lowest[served, None]) & (below <= queries.highest[served, None])
+            for i in np.flatnonzero(useful.any(axis=0)):
+                some = useful[:, i]
+                heapq.heappush(heap, (-above[some, i].max(), int(inner[i]) + children.start, served[some], above[some, i]))
+    return query, row, score
 
 
 def labelled_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -184,26 +211,34 @@ def _read_tree(row: dict) -> Tree:
     return Tree(**arrays | {"centres": arrays["centres"].reshape(len(arrays["ids"]), -1)}, longest=row["longest"])
 
 
-def _search_trees(asked: DataFrame, trees: DataFrame, n_trees: int, search: Callable, names: list[str]) -> DataFrame:
-    """What ``search(tree, anchor, vector)`` yields for every row of ``asked`` (anchor, vector and others) and every tree."""
+def _search_trees(asked: DataFrame, trees: DataFrame, n_trees: int, k: int, same_label: bool) -> DataFrame:
+    """(number, row, score): the ``k`` best rows of each tree for every row of ``asked``.
+
+    ``asked`` holds number, vec_id, label, vector, lowest and highest.
+    """
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors = batch.column("anchors")
-            for number, row in enumerate(batch.drop_columns(["anchors"]).to_pylist()):
-                tree, block = _read_tree(row), anchors[number].values
-                vectors = _matrix(block.field("vector"), len(block))
-                others = pa.RecordBatch.from_struct_array(block).drop_columns(["vector"]).to_pylist()
-                found = [hit for anchor, vector in zip(others, vectors, strict=True) for hit in search(tree, anchor, vector)]
-                columns = np.array(found, np.int64).reshape(-1, len(names)).T
-                yield pa.record_batch([pa.array(c) for c in columns], names=names)
-
-    n_blocks = asked.count() // ANCHOR_ROWS + 1
-    block = F.pmod(F.xxhash64("anchor_id"), F.lit(n_blocks))
-    blocks = asked.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*asked.columns)).alias("anchors"))
+            for position, stored_tree in enumerate(batch.drop_columns(["asked"]).to_pylist()):
+                tree, block = _read_tree(stored_tree), batch.column("asked")[position].values
+                numbers, *rest = (block.field(name).to_numpy() for name in ("number", "vec_id", "label", "lowest", "highest"))
+                queries = Queries(*rest[:2], _matrix(block.field("vector"), len(block)), *rest[2:])
+                for start in range(0, len(block), QUERIES_TOGETHER):
+                    query, row, score = best_first(tree, queries.part(start), k, same_label)
+                    columns = [numbers[start + query], row, score.astype(np.int64)]
+                    yield pa.record_batch([pa.array(c) for c in columns], names=["number", "row", "score"])
+
+    n_blocks = asked.count() // ASKED_ROWS + 1
+    block = F.pmod(F.xxhash64("number"), F.lit(n_blocks))
+    blocks = asked.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*asked.columns)).alias("asked"))
     every_tree = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(n_trees, 1) - 1).cast("long")))
     met = blocks.withColumn("tree", every_tree).repartition("tree", "block").join(trees, "tree").drop("tree", "block")
-    return met.mapInArrow(visit, ", ".join(f"{name} long" for name in names))
+    return met.mapInArrow(visit, "number long, row long, score long")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("number").orderBy(F.desc("score"), "row")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def hard_negatives(
@@ -220,33 +255,24 @@ def hard_negatives(
     a positive score below 0 leaves none. Empty tables give no rows.
     """
     trees, n_trees = _trees(rows)
-    asked = anchors.select(F.col("vec_id").alias("anchor_id"), "label", "vector")
-
-    def positives(tree: Tree, anchor: dict, vector: np.ndarray) -> Iterator[tuple]:
-        def same(nodes: slice) -> np.ndarray:
-            return (tree.labels[nodes] == anchor["label"]) & (tree.ids[nodes] != anchor["anchor_id"])
-
-        for vec_id, score in zip(*best_first(tree, vector, n_positives, -np.inf, np.inf, same), strict=True):
-            yield anchor["anchor_id"], vec_id, score
-
-    def negatives(tree: Tree, anchor: dict, vector: np.ndarray) -> Iterator[tuple]:
-        def other(nodes: slice) -> np.ndarray:
-            return tree.labels[nodes] != anchor["label"]
-
-        for positive in anchor["positives"]:
-            highest = positive["positive_score"]
-            lowest = -(-least_percent * highest // 100)
-            if lowest <= highest:
-                for vec_id, score in zip(*best_first(tree, vector, n_negatives, lowest, highest, other), strict=True):
-                    yield anchor["anchor_id"], positive["positive_id"], highest, vec_id, score
-
-    found = _search_trees(asked, trees, n_trees, positives, ["anchor_id", "positive_id", "positive_score"])
-    order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
-    best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_positives)
-    lists = best.groupBy("anchor_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    ranges = stored(asked.join(lists, "anchor_id"), "positives")
-    names = ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
-    near = _search_trees(ranges, trees, n_trees, negatives, names)
-    order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
-    ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n_negatives)
-    return ranked.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+    limitless = {"lowest": F.lit(-np.inf), "highest": F.lit(np.inf)}
+    asked = anchors.select(F.col("vec_id").alias("number"), "vec_id", "label", "vector").withColumns(limitless)
+    positives = _best(_search_trees(asked, trees, n_trees, n_positives, same_label=True), n_positives)
+    positives = positives.select(F.col("number").alias("vec_id"), F.col("row").alias("positive_id"), F.col("score").alias("positive_score"))
+    lowest = F.ceil(F.col("positive_score") * least_percent / 100)
+    pairs = stored(
+        positives.join(anchors.select("vec_id", "label", "vector"), "vec_id")
+        .withColumns({"lowest": lowest.cast("double"), "highest": F.col("positive_score").cast("double")})
+        .withColumn("number", F.monotonically_increasing_id()),
+        "positives",
+    )
+    ranges = pairs.where("lowest <= highest").drop("positive_id", "positive_score")
+    negatives = _best(_search_trees(ranges, trees, n_trees, n_negatives, same_label=False), n_negatives)
+    return negatives.join(pairs.select("number", "vec_id", "positive_id", "positive_score"), "number").select(
+        F.col("vec_id").alias("anchor_id"),
+        "positive_id",
+        "rank",
+        F.col("row").alias("negative_id"),
+        "positive_score",
+        F.col("score").alias("negative_score"),
+    )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from clickwise.llm import hard_negatives
-from clickwise.llm.hard_negatives import best_first, grow, labelled_vectors
+from clickwise.llm.hard_negatives import Queries, best_first, grow, labelled_vectors
 
 
 def plain_negatives(ids, labels, matrix, anchors, n=5, percent=80):
@@ -38,28 +38,41 @@ def test_search_of_a_tree_equals_all_scores(clustered):
     ids, labels = np.arange(900)[::-1].copy(), np.arange(900) % 3
     tree = grow(ids, labels, vectors, float((vectors**2).sum(axis=1).max()))
     assert sorted(tree.ids[tree.n_children == 0]) == list(range(900))
-    for query in (0, 7, 141, 500):
-        scores = vectors @ vectors[query]
-        middle = float(np.median(scores))
-        for low, high in ((-np.inf, np.inf), (middle, scores.max() - 1), (scores.min(), middle)):
-            inside = np.flatnonzero((scores >= low) & (scores <= high) & (labels == 1))
-            best = inside[np.lexsort((ids[inside], -scores[inside]))][:9]
-            found = best_first(tree, vectors[query], 9, low, high, lambda nodes: tree.labels[nodes] == 1)
-            assert (found[0].tolist(), found[1].tolist()) == (ids[best].tolist(), scores[best].tolist())
+    chosen = np.array([0, 7, 100, 141, 500])
+    scores = vectors[chosen] @ vectors.T
+    middle, everything = np.median(scores, axis=1), np.full(5, np.inf)
+    for low, high in ((-everything, everything), (middle, scores.max(axis=1) - 1), (scores.min(axis=1), middle)):
+        for same in (True, False):
+            found = best_first(tree, Queries(ids[chosen], labels[chosen], vectors[chosen], low, high), 9, same)
+            for i, query in enumerate(chosen):
+                wanted = ((labels == labels[query]) == same) & (np.arange(900) != query)
+                inside = np.flatnonzero((scores[i] >= low[i]) & (scores[i] <= high[i]) & wanted)
+                best = inside[np.lexsort((ids[inside], -scores[i][inside]))][:9]
+                assert found[1][found[0] == i].tolist() == ids[best].tolist()
+                assert found[2][found[0] == i].tolist() == scores[i][best].tolist()
 
 
-def test_search_leaves_out_far_regions(clustered):
+def test_caps_leave_out_far_regions(clustered):
     vectors = np.floor(256 * clustered.astype(float))
     tree = grow(np.arange(900), np.zeros(900, int), vectors, float((vectors**2).sum(axis=1).max()))
-    seen = []
-    best_first(tree, vectors[0], 5, -np.inf, np.inf, lambda nodes: seen.append(nodes) or np.ones(nodes.stop - nodes.start, bool))
-    assert sum(nodes.stop - nodes.start for nodes in seen) < 450
+    far = tree.n_children > 0
+    far[0] = False
+    longest = int((vectors**2).sum(axis=1).argmax())
+    query = vectors[[longest]]
+    cosines = tree.centres @ query[0] / np.sqrt((query**2).sum() * tree.longest)
+    far &= np.arccos(np.clip(cosines, -1, 1)) - np.arccos(np.clip(tree.spans, -1, 1)) > 1
+    assert far.sum() > 5
+    for node in np.flatnonzero(far):  # what lies there would be wrong now, but is never looked at
+        tree.centres[tree.first[node] : tree.first[node] + tree.n_children[node]] = query * 9
+    found = best_first(tree, Queries(np.array([longest]), np.array([0]), query, np.full(1, -np.inf), np.full(1, np.inf)), 5, True)
+    scores = vectors @ query[0]
+    assert found[1].tolist() == [i for i in np.lexsort((np.arange(900), -scores)) if i != longest][:5]
 
 
-@pytest.mark.parametrize("tree_rows, anchor_rows", [(1 << 12, 1 << 9), (64, 8)])
-def test_equals_plain_comparison(spark, clustered, monkeypatch, tree_rows, anchor_rows):
+@pytest.mark.parametrize("tree_rows, asked_rows", [(1 << 12, 1 << 9), (64, 8)])
+def test_equals_plain_comparison(spark, clustered, monkeypatch, tree_rows, asked_rows):
     monkeypatch.setattr(hard_negatives, "TREE_ROWS", tree_rows)
-    monkeypatch.setattr(hard_negatives, "ANCHOR_ROWS", anchor_rows)
+    monkeypatch.setattr(hard_negatives, "ASKED_ROWS", asked_rows)
     labels = [i % 4 for i in range(900)]
     rows = [(i, [float(x) for x in v], labels[i], "clashing") for i, v in enumerate(clustered)]
     odd = [(1000, None, 1, ""), (1001, [None] * 6, 1, ""), (1002, [math.nan] * 6, 1, ""), (1003, [math.inf] * 6, 1, "")]
