@@ -2,7 +2,8 @@
 
 Event times are kept as epoch numbers (seconds or milliseconds) end to end.
 Window bounds are epoch seconds as well, so no result depends on the session
-time zone; text rendering is an explicit, UTC-pinned step.
+time zone; text rendering is an explicit, UTC-pinned step. Where a day or a
+clock time belongs to a place, its zone is named (``America/New_York``).
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UTC = "UTC"
+
 # Layout of the access-log time field: two-digit day and month, four-digit
 # year, 24-hour clock, for example 04/03/2024:00:05:57.
 LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
@@ -38,19 +41,30 @@ def sliding_window_ends(t: Column | str, size: int, slide: int) -> Column:
     return F.sequence(first, first + F.lit(size - slide), F.lit(slide))
 
 
-def parse_log_time(col: Column | str) -> Column:
-    """Epoch seconds of a ``dd/MM/yyyy:HH:mm:ss`` text read as UTC; null when it is not a real time.
+def parse_log_time(col: Column | str, zone: str = UTC) -> Column:
+    """Epoch seconds of a ``dd/MM/yyyy:HH:mm:ss`` text read as clock time in ``zone``; null when it is not a real time.
 
     The shape check rejects one-digit fields and two-digit years; the strict
-    parser rejects day 32, month 13, 31 February, hour 24 and similar.
+    parser rejects day 32, month 13, 31 February, hour 24 and similar. A time that
+    the clocks skip in spring counts on from the last one before the gap; of a
+    time that occurs twice in autumn, the first is taken.
     """
     c = _col(col)
-    parsed = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(LOG_TIME_PATTERN + " Z"))
+    parsed = F.try_to_timestamp(F.concat(c, F.lit(f" {zone}")), F.lit(LOG_TIME_PATTERN + " VV"))
     return F.when(c.rlike(_LOG_TIME_SHAPE), F.unix_seconds(parsed))
 
 
-def day_of(epoch_s: Column | str) -> Column:
-    """UTC calendar date of an epoch-seconds column."""
+def local_time(epoch_s: Column | str, zone: str) -> Column:
+    """Date and clock time in ``zone`` (without a zone of its own) at an epoch-seconds column; null beyond the year 5138."""
+    c = _col(epoch_s)
+    since = F.make_dt_interval(secs=F.when(F.abs(c) < 10**11, c))
+    return F.convert_timezone(F.lit(UTC), F.lit(zone), F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + since)
+
+
+def day_of(epoch_s: Column | str, zone: str = UTC) -> Column:
+    """Calendar date of an epoch-seconds column in ``zone``, whose days may have 23 or 25 hours."""
+    if zone != UTC:
+        return local_time(epoch_s, zone).cast("date")
     return F.date_from_unix_date(F.floor(_col(epoch_s) / F.lit(86400)).cast("int"))
 
 

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.functions.time import day_of
-from clickwise.plans import ads, estimates, journeys, logins, marketing, quality, traffic, trending
+from clickwise.functions.time import UTC, day_of
+from clickwise.plans import ads, estimates, journeys, logins, marketing, overview, quality, traffic, trending
 from clickwise.session import new_run_dir, prepare
 from clickwise.sources import csv_lines as csv
 from clickwise.sources.access_log import malformed_access_lines, tag_access_log
@@ -26,6 +26,10 @@ from clickwise.sources.tables import read_table
 from clickwise.sources.topics import topic_records
 
 
+#: Where the shop is: its staff and customers live by this zone's clock.
+SHOP_ZONE = "America/New_York"
+
+
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, base, name)
@@ -348,3 +352,10 @@ def guessed_logins(spark: SparkSession, base: str) -> DataFrame:
 def login_attack_groups(spark: SparkSession, base: str) -> DataFrame:
     """Accounts grouped by the client IPs that their failed logins share."""
     return logins.login_attack_groups(_table(spark, base, "login_log"))
+
+
+# How did each hour go.
+def local_hour_report(spark: SparkSession, base: str, zone: str = SHOP_ZONE, log_zone: str = UTC) -> DataFrame:
+    """Key figures of all logs per clock hour in the shop's time zone."""
+    names = ["user_behavior", "access_log", "marketing_events", "ad_click_log", "login_log"]
+    return overview.local_hour_report(*(_table(spark, base, name) for name in names), zone=zone, log_zone=log_zone)

@@ -1,7 +1,7 @@
 """Who is click-spamming: a daily per-user click cap on each ad, then clicks by region.
 
-Clicks of one user on one ad are numbered per UTC day in ``(epoch_s, seq)``
-order. The first ``cap`` (100) are kept, click ``cap + 1`` raises one
+Clicks of one user on one ad are numbered per day in ``(epoch_s, seq)``
+order; days are those of a named zone, UTC by default. The first ``cap`` (100) are kept, click ``cap + 1`` raises one
 blacklist warning and the rest are dropped. A flagged user's first 100 clicks
 still count: this is a cap, not an anti-join. Kept clicks then feed the
 regional and ad rankings.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.functions.time import day_of
+from clickwise.functions.time import UTC, day_of
 from clickwise.operators.caps import first_over_cap, number_events, tag_events
 from clickwise.operators.topn import sliding_top_n
 from clickwise.operators.windows import sliding_counts, tumbling_agg
@@ -23,37 +23,44 @@ WARNING_MESSAGE = "Click over 100 times today."
 DAILY_GROUP = ["user_id", "ad_id", "click_day"]
 
 
-def _with_day(clicks: DataFrame) -> DataFrame:
-    return clicks.withColumn("click_day", day_of("epoch_s"))
+def _with_day(clicks: DataFrame, zone: str = UTC) -> DataFrame:
+    return clicks.withColumn("click_day", day_of("epoch_s", zone))
 
 
-def numbered_clicks(clicks: DataFrame, daily: bool = True) -> DataFrame:
+def numbered_clicks(clicks: DataFrame, daily: bool = True, zone: str = UTC) -> DataFrame:
     """Distinct clicks with ``copies``, ``first_number`` and ``group_total`` per (user, ad[, day])."""
     if daily:
-        return number_events(_with_day(clicks), DAILY_GROUP)
+        return number_events(_with_day(clicks, zone), DAILY_GROUP)
     return number_events(clicks, ["user_id", "ad_id"])
 
 
-def ad_click_status(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
+def ad_click_status(clicks: DataFrame, cap: int = DAILY_CAP, zone: str = UTC) -> DataFrame:
     """Every click tagged ``kept`` / ``warned`` / ``dropped``: ``seq, user_id, ad_id, click_day, epoch_s, click_number, status``."""
-    tagged = tag_events(numbered_clicks(clicks.select("seq", "user_id", "ad_id", "epoch_s")), cap)
+    tagged = tag_events(numbered_clicks(clicks.select("seq", "user_id", "ad_id", "epoch_s"), zone=zone), cap)
     return tagged.select("seq", "user_id", "ad_id", "click_day", "epoch_s", "click_number", "status")
 
 
-def kept_clicks(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
-    """The clicks under the daily cap, with their ``click_day``.
+def first_clicks(clicks: DataFrame, n: int, zone: str = UTC) -> DataFrame:
+    """The first ``n`` clicks of each (user, ad, day), with their ``click_day`` and ``click_number``.
 
-    Spark cuts each (user, ad, day) to its first ``cap`` rows before it shuffles
+    Spark cuts each (user, ad, day) to its first ``n`` rows before it shuffles
     them, so a spamming user's day never meets in one task.
     """
     order = Window.partitionBy(*DAILY_GROUP).orderBy("epoch_s", "seq")
-    numbered = _with_day(clicks).withColumn("click_number", F.row_number().over(order))
-    return numbered.where(F.col("click_number") <= cap).drop("click_number")
+    numbered = _with_day(clicks, zone).withColumn("click_number", F.row_number().over(order))
+    return numbered.where(F.col("click_number") <= n)
 
 
-def ad_click_warnings(clicks: DataFrame, cap: int = DAILY_CAP, message: str = WARNING_MESSAGE) -> DataFrame:
+def kept_clicks(clicks: DataFrame, cap: int = DAILY_CAP, zone: str = UTC) -> DataFrame:
+    """The clicks under the daily cap, with their ``click_day``."""
+    return first_clicks(clicks, cap, zone).drop("click_number")
+
+
+def ad_click_warnings(
+    clicks: DataFrame, cap: int = DAILY_CAP, message: str = WARNING_MESSAGE, zone: str = UTC
+) -> DataFrame:
     """One warning per (user, ad, day) over the cap: ``user_id, ad_id, click_day, warned_at, clicks, message``."""
-    numbered = numbered_clicks(clicks.select("seq", "user_id", "ad_id", "epoch_s"))
+    numbered = numbered_clicks(clicks.select("seq", "user_id", "ad_id", "epoch_s"), zone=zone)
     hits = first_over_cap(numbered, DAILY_GROUP, cap)
     return hits.select(*DAILY_GROUP, "warned_at", "clicks", F.lit(message).alias("message"))
 

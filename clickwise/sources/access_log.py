@@ -2,8 +2,8 @@
 
 A line looks like ``IP - - dd/MM/yyyy:HH:mm:ss ZONE METHOD URL [PROTO STATUS BYTES]``.
 It is split on single spaces with no trimming, so a doubled or leading space
-makes an empty field. Field 0 is the client IP, 3 the time (read as UTC; the
-zone field is ignored), 5 the method and 6 the URL. A line is malformed when it
+makes an empty field. Field 0 is the client IP, 3 the time (in the zone that
+the caller names, UTC by default; the line's zone field is ignored), 5 the method and 6 the URL. A line is malformed when it
 has fewer than 7 fields, field 3 is not a real ``dd/MM/yyyy:HH:mm:ss`` time, or
 the URL is empty.
 """
@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.functions.time import parse_log_time
+from clickwise.functions.time import UTC, parse_log_time
 
 
-def _fields(value: Column) -> dict[str, Column]:
+def _fields(value: Column, zone: str = UTC) -> dict[str, Column]:
     parts = F.split(value, " ", -1)
-    event_time = parse_log_time(F.get(parts, 3))
+    event_time = parse_log_time(F.get(parts, 3), zone)
     url = F.get(parts, 6)
     ok = (F.size(parts) >= F.lit(7)) & event_time.isNotNull() & (url != F.lit(""))
     return {
@@ -30,9 +30,9 @@ def _fields(value: Column) -> dict[str, Column]:
     }
 
 
-def tag_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def tag_access_log(lines: DataFrame, value_col: str = "value", zone: str = UTC) -> DataFrame:
     """All lines with the parsed fields and a ``well_formed`` flag."""
-    f = _fields(F.col(value_col))
+    f = _fields(F.col(value_col), zone)
     others = [c for c in lines.columns if c != value_col]
     return lines.select(
         *others,
@@ -45,9 +45,9 @@ def tag_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
+def parse_access_log(lines: DataFrame, zone: str = UTC) -> DataFrame:
     """Typed requests ``(line_no, ip, event_time, method, url)`` of the well-formed lines."""
-    f = _fields(F.col("value"))
+    f = _fields(F.col("value"), zone)
     return lines.where(f["well_formed"]).select(
         "line_no",
         f["ip"].alias("ip"),

@@ -4,18 +4,25 @@ Each ``*_stream`` function turns a streaming DataFrame of typed records (from
 ``sources.tables.read_table_stream``, a parsed topic, or any other source with
 the same schema) into the job's result stream. ``start`` writes a result
 stream to a Parquet table with a checkpoint, so a stopped query resumes where
-it left off without losing or repeating output. Continuous rankings are started
-by ``ranked.start_sliding_top_n``, loads of raw lines by ``loads.start_load``.
+it left off without losing or repeating output.
+
+Jobs over sliding windows are started by ``start_*`` functions of their own, which
+also take a folder for their state (see ``ranked``). The click cap is started by
+``capped.start_click_cap``, loads of raw lines by ``loads.start_load``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickwise.functions.time import UTC
+from clickwise.operators.windows import expand_intervals
 from clickwise.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, UNINSTALL
-from clickwise.streaming.stateful import arrival_pairs_stream, event_order_pairs_stream, failure_bursts_stream, tag_clicks_stream
+from clickwise.sources.access_log import tag_access_log
+from clickwise.streaming.ranked import start_closed_windows, start_sliding_counts, start_sliding_top_n
+from clickwise.streaming.stateful import arrival_pairs_stream, event_order_pairs_stream, failure_bursts_stream
 from clickwise.streaming.windowed import windowed_counts, windowed_distinct_counts
 
 HOUR = 3600
@@ -38,7 +45,7 @@ def start(
 
 
 def read_ranked(spark, output: str) -> DataFrame:
-    """The ranked table written by ``ranked.start_sliding_top_n``."""
+    """A table that a job wrote under its batch ids: closed windows, or tagged clicks and warnings."""
     return spark.read.parquet(output).drop("batch_id")
 
 
@@ -59,24 +66,72 @@ def _marketing(events: DataFrame) -> DataFrame:
     return events.withColumn("t", second)
 
 
-def marketing_by_channel_stream(events: DataFrame, size: int = HOUR, slide: int = 10) -> DataFrame:
-    """Counted marketing events per (channel, behavior) per closed sliding window."""
-    counted = ~F.col("behavior").eqNullSafe(F.lit(UNINSTALL))
-    return windowed_counts(_marketing(events), "t", ["channel", "behavior"], size, slide, "event_count", counted=counted)
+def _counted_event() -> Column:
+    return ~F.col("behavior").eqNullSafe(F.lit(UNINSTALL))
 
 
-def marketing_total_stream(events: DataFrame, size: int = HOUR, slide: int = 10) -> DataFrame:
-    """Counted marketing events per closed sliding window, labelled ``app marketing`` / ``total``."""
-    counted = ~F.col("behavior").eqNullSafe(F.lit(UNINSTALL))
-    out = windowed_counts(_marketing(events), "t", [], size, slide, "event_count", counted=counted)
-    return out.select(
-        "window_start", "window_end", F.lit(TOTAL_CHANNEL).alias("channel"), F.lit(TOTAL_BEHAVIOR).alias("behavior"), "event_count"
+def start_marketing_by_channel(
+    events: DataFrame, output: str, state_dir: str, checkpoint: str, size: int = HOUR, slide: int = 10, **options
+) -> StreamingQuery:
+    """Append the counted marketing events per (channel, behavior) of every closed sliding window to ``output``."""
+    keys = ["channel", "behavior"]
+    return start_sliding_counts(
+        _marketing(events), "t", keys, size, slide, "event_count", output, state_dir, checkpoint, counted=_counted_event(), **options
     )
 
 
-def ad_click_status_stream(clicks: DataFrame, cap: int = 100) -> DataFrame:
-    """Each click tagged under the daily cap, continuously (see ``stateful.tag_clicks_stream``)."""
-    return tag_clicks_stream(clicks, cap)
+def start_marketing_total(
+    events: DataFrame, output: str, state_dir: str, checkpoint: str, size: int = HOUR, slide: int = 10, **options
+) -> StreamingQuery:
+    """Append the counted marketing events of every closed sliding window, labelled ``app marketing`` / ``total``, to ``output``."""
+
+    def totals(runs: DataFrame) -> DataFrame:
+        labels = [F.lit(TOTAL_CHANNEL).alias("channel"), F.lit(TOTAL_BEHAVIOR).alias("behavior")]
+        return expand_intervals(runs, [], size, slide, "event_count").select("window_start", "window_end", *labels, "event_count")
+
+    return start_closed_windows(
+        _marketing(events), "t", [], size, slide, totals, output, state_dir, checkpoint, counted=_counted_event(), **options
+    )
+
+
+def start_clicks_by_province(
+    tagged: DataFrame, output: str, state_dir: str, checkpoint: str, size: int = HOUR, slide: int = 5, **options
+) -> StreamingQuery:
+    """Append the kept clicks per province of every closed sliding window to ``output``, from the stream of tagged clicks."""
+    kept = F.col("status") == F.lit("kept")
+    return start_sliding_counts(
+        tagged, "epoch_s", ["province"], size, slide, "click_count", output, state_dir, checkpoint, counted=kept, **options
+    )
+
+
+def start_hot_urls(
+    lines: DataFrame,
+    output: str,
+    quarantine: str,
+    state_dir: str,
+    checkpoint: str,
+    size: int = 600,
+    slide: int = 5,
+    top: int = 5,
+    disorder: int = 1,
+    lateness: int = 60,
+    zone: str = UTC,
+    **options,
+) -> StreamingQuery:
+    """Append the ``top`` URLs of every closed sliding window to ``output``, from a stream of raw access log lines.
+
+    A window closes once a line ``disorder + lateness`` seconds past its end has been seen, so each is
+    ranked once, from its complete count. Malformed lines go to ``quarantine``.
+    ``ranked.line_report`` counts the lines that came too late.
+    """
+
+    def tag(batch: DataFrame) -> DataFrame:
+        return tag_access_log(batch, zone=zone)
+
+    return start_sliding_top_n(
+        lines, "event_time", "url", size, slide, top, "view_count", output, state_dir, checkpoint,
+        disorder=disorder + lateness, tag=tag, quarantine=quarantine, **options,
+    )
 
 
 def login_fail_arrival_stream(logins: DataFrame, within: int = 2) -> DataFrame:
@@ -92,9 +147,3 @@ def login_fail_event_order_stream(logins: DataFrame, within: int = 3, disorder:
 def login_failure_bursts_stream(logins: DataFrame, disorder: int = 5) -> DataFrame:
     """Bursts of failures within 2 seconds, with a bound of ``disorder`` seconds on lateness, continuously."""
     return failure_bursts_stream(logins, disorder=disorder)
-
-
-def ad_clicks_by_province_stream(tagged: DataFrame, size: int = HOUR, slide: int = 5) -> DataFrame:
-    """Kept clicks per province per closed sliding window, from the stream of tagged clicks."""
-    counted = F.col("status") == F.lit("kept")
-    return windowed_counts(tagged, "epoch_s", ["province"], size, slide, "click_count", counted=counted)

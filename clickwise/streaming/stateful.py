@@ -20,62 +20,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # These functions run on executors; ship their code with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CAP_OUTPUT = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("ad_id", T.LongType()),
-        T.StructField("province", T.StringType()),
-        T.StructField("epoch_s", T.LongType()),
-        T.StructField("click_number", T.LongType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-CAP_STATE = T.StructType([T.StructField("count", T.LongType())])
-
 
 def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     parts = [c for c in chunks if len(c)]
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
-def tag_clicks_stream(clicks: DataFrame, cap: int = 100) -> DataFrame:
-    """Tag each click ``kept`` / ``warned`` / ``dropped`` under a daily cap per (user, ad), across batches and restarts.
-
-    Clicks are numbered per (user_id, ad_id, UTC day) in ``(seq, epoch_s)``
-    arrival order. There is no watermark, so no click is too late to be tagged;
-    the state keeps one number for each group.
-    """
-    keyed = clicks.withColumn("click_day", F.floor(F.col("epoch_s") / F.lit(86400)).cast("long"))
-
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _concat(chunks)
-        if rows.empty:
-            return
-        rows = rows.sort_values(["seq", "epoch_s"], kind="stable")
-        seen = state.get[0] if state.exists else 0
-        numbers = seen + pd.RangeIndex(1, len(rows) + 1).to_numpy()
-        status = pd.Series("dropped", index=rows.index)
-        status[numbers <= cap + 1] = "warned"
-        status[numbers <= cap] = "kept"
-        state.update((int(numbers[-1]),))
-        yield pd.DataFrame(
-            {
-                "seq": rows["seq"].astype("int64").to_numpy(),
-                "user_id": rows["user_id"].astype("int64").to_numpy(),
-                "ad_id": rows["ad_id"].astype("int64").to_numpy(),
-                "province": rows["province"].to_numpy(),
-                "epoch_s": rows["epoch_s"].astype("int64").to_numpy(),
-                "click_number": numbers.astype("int64"),
-                "status": status.to_numpy(),
-            }
-        )
-
-    return keyed.groupBy("user_id", "ad_id", "click_day").applyInPandasWithState(
-        step, CAP_OUTPUT, CAP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 PAIR_OUTPUT = T.StructType(
     [
         T.StructField("user_id", T.LongType()),

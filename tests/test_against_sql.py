@@ -4,7 +4,7 @@ import pytest
 from compare import duck, same_rows
 
 from clickwise import jobs
-from clickwise.plans import ads, journeys, logins, marketing, quality, traffic, trending
+from clickwise.plans import ads, journeys, logins, marketing, overview, quality, traffic, trending
 from clickwise.sources import csv_lines
 
 CASES = [
@@ -53,6 +53,7 @@ CASES = [
     (jobs.channel_install_funnel, marketing.CHANNEL_INSTALL_FUNNEL_SQL),
     (jobs.guessed_logins, logins.GUESSED_LOGINS_SQL),
     (jobs.login_attack_groups, logins.LOGIN_ATTACK_GROUPS_SQL),
+    (jobs.local_hour_report, overview.LOCAL_HOUR_REPORT_SQL),
 ]
 
 
@@ -83,6 +84,7 @@ ODD = [
     (jobs.channel_install_funnel, marketing.CHANNEL_INSTALL_FUNNEL_SQL),
     (jobs.guessed_logins, logins.GUESSED_LOGINS_SQL),
     (jobs.login_attack_groups, logins.LOGIN_ATTACK_GROUPS_SQL),
+    (jobs.local_hour_report, overview.LOCAL_HOUR_REPORT_SQL),
 ]
 
 

@@ -1,12 +1,18 @@
 """Continuous jobs on small made-up inputs that arrive in several runs, with a restart before each."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators.windows import sliding_counts
 from clickwise.sources.tables import SCHEMAS, read_table_stream
+from clickwise.plans import marketing
 from clickwise.streaming import jobs as streams
+from clickwise.streaming import ledger
+from clickwise.streaming.capped import start_click_cap
 from clickwise.streaming.loads import load_log_files
+from clickwise.streaming.ranked import line_report
 from clickwise.streaming.revised import start_revised_counts, start_revised_top_n
 
 DAY = 86400
@@ -21,6 +27,17 @@ def run_in_parts(spark, folder, table, build, parts):
     return spark.read.parquet(f"{folder}/out")
 
 
+def run_job(spark, folder, schema, start, parts):
+    """Feed ``parts`` one after another to the job that ``start`` makes of a stream, restarting it each time."""
+    for rows in parts:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        start(spark.readStream.schema(schema).parquet(f"{folder}/in")).awaitTermination()
+
+
+def click_cap(folder, **options):
+    return lambda s: start_click_cap(s, *(f"{folder}/{name}" for name in ("tagged", "warnings", "counts", "ckpt")), **options)
+
+
 def test_late_clicks_are_tagged_across_restarts(spark, tmp_path):
     def click(seq, t):
         return (seq, 1, 7, "north", "town", t)
@@ -30,11 +47,94 @@ def test_late_clicks_are_tagged_across_restarts(spark, tmp_path):
         [click(3, DAY), click(4, 5 * DAY + 2)],  # four days behind
         [click(5, DAY + 1)],
     ]
-    found = run_in_parts(spark, tmp_path, "ad_click_log", lambda s: streams.ad_click_status_stream(s, cap=1), parts)
-    assert {(r.seq, r.click_number, r.status) for r in found.collect()} == {
-        (1, 1, "kept"), (2, 2, "warned"), (4, 3, "dropped"), (3, 1, "kept"), (5, 2, "warned")
+    run_job(spark, tmp_path, SCHEMAS["ad_click_log"], click_cap(tmp_path, cap=1), parts)
+    found = streams.read_ranked(spark, f"{tmp_path}/tagged")
+    assert sorted((r.seq, r.click_number, r.status) for r in found.collect()) == [
+        (1, 1, "kept"), (2, 2, "warned"), (3, 1, "kept"), (4, 3, "dropped"), (5, 2, "warned")
+    ]
+    warnings = streams.read_ranked(spark, f"{tmp_path}/warnings").collect()
+    assert {(r.user_id, r.ad_id, str(r.click_day), r.warned_at) for r in warnings} == {
+        (1, 7, "1970-01-06", 5 * DAY + 1), (1, 7, "1970-01-02", DAY + 1)
     }
-    assert found.count() == 5
+    assert len(warnings) == 2
+
+
+def test_click_numbers_go_on_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "FOLD", 3)
+    parts = [[(10 * b + i, i % 2, 7, "north", None, b % 2 * DAY) for i in range(3)] for b in range(11)]
+    parts[4] += parts[4][:1]  # a click delivered again
+    run_job(spark, tmp_path, SCHEMAS["ad_click_log"], click_cap(tmp_path, cap=4), parts)
+    seen, want = Counter(), []
+    for seq, user, _, _, _, t in (row for part in parts for row in sorted(part, key=lambda r: r[0])):
+        seen[user, t] += 1
+        want.append((seq, seen[user, t]))
+    found = streams.read_ranked(spark, f"{tmp_path}/tagged")
+    assert sorted((r.seq, r.click_number) for r in found.collect()) == sorted(want)
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path):
+    parts = [[(i, 1, 7, "north", None, i) for i in range(4 * b, 4 * b + 4)] for b in range(3)]
+    run_job(spark, tmp_path, SCHEMAS["ad_click_log"], click_cap(tmp_path, cap=5), parts)
+    files = {name: set((tmp_path / name).rglob("part-*")) for name in ("tagged", "warnings")}
+    for name in ("2", ".2.crc"):  # as if the job had stopped just before it noted its last batch
+        (tmp_path / "ckpt" / "commits" / name).unlink()
+    run_job(spark, tmp_path, SCHEMAS["ad_click_log"], click_cap(tmp_path, cap=5), [[(99, 1, 7, "north", None, 99)]])
+    found = streams.read_ranked(spark, f"{tmp_path}/tagged").collect()
+    assert sorted((r.seq, r.click_number) for r in found) == [*((i, i + 1) for i in range(12)), (99, 13)]
+    assert all(old <= set((tmp_path / name).rglob("part-*")) for name, old in files.items())
+
+
+def test_few_tables_cover_many_batches():
+    for batch_id in (0, 1, 15, 16, 17, 255, 256, 1000, 100_000):
+        blocks = ledger.blocks_before(batch_id)
+        assert [start for start, _ in blocks] == [0, *(start + size for start, size in blocks)][: len(blocks)]
+        assert sum(size for _, size in blocks) == batch_id
+        assert len(blocks) <= 15 * 5
+    assert max(len(ledger.blocks_before(i)) for i in range(1000)) <= 33
+
+
+def test_every_log_line_is_accounted_for(spark, tmp_path):
+    def line(number, t, url="/a"):
+        return (number, f"ip - - 01/01/1970:{t // 3600:02}:{t // 60 % 60:02}:{t % 60:02} +0000 GET {url}")
+
+    parts = [
+        [line(1, 1000), line(2, 1001, "/b"), (3, "made-up junk")],
+        [line(4, 5000), (5, "")],
+        [line(6, 4938), line(7, 4942), line(8, 1002), line(9, 5001)],  # 4935 is the watermark: 8 finds no open window
+        [line(10, 4400), line(11, 9000)],
+        [line(12, 99_00)],
+    ]
+
+    def start(s):
+        return streams.start_hot_urls(s, *(f"{tmp_path}/{name}" for name in ("out", "malformed", "state", "ckpt")))
+
+    run_job(spark, tmp_path, SCHEMAS["access_log"], start, parts)
+    report = {r.batch_id: tuple(r)[1:] for r in line_report(spark, f"{tmp_path}/state").collect()}
+    assert report == {0: (3, 1, 2, 0, 0), 1: (2, 1, 1, 0, 0), 2: (4, 0, 3, 1, 1), 3: (2, 0, 1, 1, 0), 4: (1, 0, 1, 0, 0)}
+    assert {r.line_no for r in streams.read_ranked(spark, f"{tmp_path}/malformed").collect()} == {3, 5}
+    found = {(r.window_end, r.rank): (r.url, r.view_count) for r in streams.read_ranked(spark, f"{tmp_path}/out").collect()}
+    assert found[1005, 1] == ("/a", 1) and found[1005, 2] == ("/b", 1)
+    assert found[5000, 1] == ("/a", 3)  # the late line at 4400 still counts in this open window
+    assert (1610, 1) not in found and min(found) == (1005, 1)
+
+
+@pytest.mark.parametrize(
+    "start, batch, fold",
+    [
+        (streams.start_marketing_by_channel, marketing.marketing_by_channel, 2),
+        (streams.start_marketing_total, marketing.marketing_total, 16),
+    ],
+)
+def test_closed_windows_equal_batch_where_nothing_is_late(spark, tmp_path, monkeypatch, start, batch, fold):
+    monkeypatch.setattr(ledger, "FOLD", fold)
+    channels = ["web", None, "appstore"]
+    events = [("u", "UNINSTALL" if i % 7 == 0 else "CLICK", channels[i % 3], i * 170_500) for i in range(120)]
+    parts = [events[i : i + 24] for i in range(0, 120, 24)] + [[("end", "CLICK", "web", 10**10)]]
+    folders = [f"{tmp_path}/{name}" for name in ("out", "state", "ckpt")]
+    run_job(spark, tmp_path, SCHEMAS["marketing_events"], lambda s: start(s, *folders), parts)
+    want = batch(spark.createDataFrame(events, SCHEMAS["marketing_events"]))
+    found = streams.read_ranked(spark, f"{tmp_path}/out").select(want.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
 
 
 @pytest.mark.parametrize("first, warnings", [(95, 1), (94, 0)])
