@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from clickwise.llm.pieces import WORD_END, PieceCache, byte_alphabet, totals
+from clickwise.llm.pieces import WORD_END, PieceCache, byte_alphabet, totals, vocabulary
 from clickwise.llm.tables import slices
 
 #: Splits a text before encoding, so that no token spans two of the matches.
@@ -107,12 +107,6 @@ class ByteTokenizer:
         return np.frombuffer(data or b"", np.uint8, int(ends[-1])), ends[last] - ends[last - lengths]
 
 
-@lru_cache(maxsize=2)
-def byte_tokenizer(ranks_path: str) -> ByteTokenizer:
-    """The worker's tokenizer for the rank file, with what it has learnt so far."""
-    return ByteTokenizer(ranks_path)
-
-
 def _sha256(data: np.ndarray, lengths: np.ndarray) -> list[str]:
     view, ends = memoryview(data.tobytes()), np.cumsum(lengths) * data.itemsize
     starts = ends - lengths * data.itemsize
@@ -128,7 +122,7 @@ def encoding_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_tokenizer(ranks_path)
+        tokenizer = vocabulary(ByteTokenizer, ranks_path)
         for part in slices(batches, "text"):
             ids, lengths = tokenizer.encode(part.column("text"))
             decoded = tokenizer.decode(ids, lengths)

@@ -3,14 +3,14 @@
 A subword vocabulary trained on ordinary text spends few tokens on such text.
 Gibberish, markup and binary junk show as few characters a token, many byte
 tokens (characters that the vocabulary lacks), or token entropy that is far too
-low (the same tokens again and again). What is usual differs between languages,
-so each text is judged against the median of its own language.
+low (the same tokens again and again). What is usual differs between languages
+and scripts, so each has a band of its own. The bands are fixed: a text's verdict
+does not depend on the other texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clickwise.llm.pieces import PieceCache, totals
+from clickwise.llm.pieces import PieceCache, totals, vocabulary
 from clickwise.llm.tables import slices
-from clickwise.session import stored
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
-#: Letters and digits a token, and bits of token entropy, relative to the language's median.
-LETTERS_BAND = (0.85, 1.6)
-ENTROPY_BAND = (0.7, 1.6)
+#: The fewest letters and digits a token, by language. Ordinary prose has about 4.0 (en), 2.8 (de), 2.7 (es) and
+#: 2.6 (fr); prose full of rare and made-up words has 2.2, 2.2, 1.9 and 1.9. The bands begin some 15% below that.
+LEAST_LETTERS = {"en": 1.85, "de": 1.85, "es": 1.6, "fr": 1.6}
 
-#: Share of byte tokens that a text may have beyond its language's median.
-MOST_EXTRA_BYTES = 0.1
+#: The same for other languages, by the script of most letters: Latin, or any other (of which some give a token a character).
+LEAST_LETTERS_LATIN, LEAST_LETTERS_OTHER = 1.5, 0.3
+
+#: The largest share of byte tokens, by script; vocabularies lack many characters of large scripts.
+MOST_BYTES_LATIN, MOST_BYTES_OTHER = 0.1, 0.8
+
+#: The fewest bits of token entropy, as of 11 tokens that occur equally often. Prose of 50 words has over 5.
+LEAST_ENTROPY = 3.5
 
 _SPACE, _NOT_SPACE = r"[\t-\r]", r"[^\t-\r ]"
 _SYMBOLS = r"[#*$%&|<>]"
@@ -57,6 +62,7 @@ class Fertility:
         words = words.dictionary_encode()
         word, forms = words.indices.to_numpy(), words.dictionary
         letters = pc.utf8_length(pc.replace_substring_regex(forms, r"[^\pL\pN]+", "")).to_numpy()
+        latin = pc.utf8_length(pc.replace_substring_regex(forms, r"[^\p{Latin}\pN]+", "")).to_numpy()
         per_text = totals(tokens, counts)
         return {
             "n_words": counts,
@@ -65,6 +71,7 @@ class Fertility:
             "n_dup_lines": _repeated_lines(texts),
             "n_repeat_words": _words_in_repeated_windows(word, counts),
             "n_letters": totals(letters[word], counts),
+            "n_latin": totals(latin[word], counts),
             "n_tokens": per_text,
             "n_byte_tokens": totals(self._is_byte[ids], per_text),
             "token_entropy": _entropy(ids, per_text),
@@ -112,75 +119,57 @@ def _entropy(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.log2(some) - weighted / some
 
 
-@lru_cache(maxsize=2)
-def fertility(model_path: str) -> Fertility:
-    """The worker's vocabulary, with what it has learnt so far."""
-    return Fertility(model_path)
-
-
 WORD_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-TOKEN_COLUMNS = ("n_letters", "n_tokens", "n_byte_tokens")
-
-
-def measures(documents: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, language, word and token statistics) of every whole text; null texts count as empty.
-
-    ``language`` is the row's ``lang`` if it is a code of two or three letters, else ``other``.
-    """
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            found = fertility(model_path).measure(part.column("text"))
-            columns = [part.column("doc_id"), part.column("language")]
-            columns += [pa.array(found[name], pa.int64()) for name in WORD_COLUMNS + TOKEN_COLUMNS]
-            names = ["doc_id", "language", *WORD_COLUMNS, *TOKEN_COLUMNS, "token_entropy"]
-            yield pa.record_batch([*columns, pa.array(found["token_entropy"])], names=names)
-
-    code = F.lower(F.trim("lang"))
-    language = F.when(code.rlike("^[a-z]{2,3}$"), code).otherwise("other")
-    columns = ", ".join(f"{name} long" for name in WORD_COLUMNS + TOKEN_COLUMNS)
-    return documents.select(F.col("doc_id").cast("long"), language.alias("language"), "text").mapInArrow(
-        measure, f"doc_id long, language string, {columns}, token_entropy double"
-    )
+VERDICT_COLUMNS = ("base_failed", "kept")
+TOKEN_COLUMNS = ("letters_per_token", "byte_share", "token_entropy")
+
+
+def judged(found: dict[str, np.ndarray], languages: list[str]) -> dict[str, np.ndarray]:
+    """The word statistics of ``Fertility.measure`` with the verdicts and the token statistics they rest on."""
+    n_words, n_tokens = found["n_words"], np.maximum(found["n_tokens"], 1)
+    base_failed = (n_words < LEAST_WORDS) | (100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * n_words)
+    letters, byte_share = found["n_letters"] / n_tokens, found["n_byte_tokens"] / n_tokens
+    latin = 2 * found["n_latin"] >= found["n_letters"]
+    of_script = np.where(latin, LEAST_LETTERS_LATIN, LEAST_LETTERS_OTHER)
+    least = np.where(latin, [LEAST_LETTERS.get(code, 0) for code in languages], 0)
+    usual = (letters >= np.where(least > 0, least, of_script)) & (found["token_entropy"] >= LEAST_ENTROPY)
+    usual &= byte_share <= np.where(latin, MOST_BYTES_LATIN, MOST_BYTES_OTHER)
+    verdicts = {"base_failed": base_failed, "kept": ~base_failed & usual}
+    tokens = {"letters_per_token": letters, "byte_share": byte_share, "token_entropy": found["token_entropy"]}
+    return {name: found[name] for name in WORD_COLUMNS} | verdicts | tokens
+
+
+def verdict(text: Column, language: Column, model_path: str) -> Column:
+    """A struct of word statistics, verdicts and token statistics for each text, all from the row alone."""
+    kinds = {"long": WORD_COLUMNS, "boolean": VERDICT_COLUMNS, "double": TOKEN_COLUMNS}
+    fields = ", ".join(f"{name} {kind}" for kind, names in kinds.items() for name in names)
+
+    @F.arrow_udf(fields)
+    def judge_texts(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        model = vocabulary(Fertility, model_path)
+        parts = []
+        for part in slices(iter([pa.record_batch([texts, languages], names=["text", "language"])]), "text"):
+            columns = judged(model.measure(part.column("text")), part.column("language").to_pylist())
+            parts.append(pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], names=list(columns)))
+        return pa.concat_arrays(parts)
+
+    return judge_texts(text, F.lower(F.trim(language)))
 
 
 def judge(documents: DataFrame, model_path: str) -> DataFrame:
-    """Word statistics, token statistics and a verdict for every row of ``documents``.
+    """doc_id, word statistics, a verdict and token statistics for every row of ``documents``.
 
     ``base_failed``: under 50 words, or over half of the words in repeated
-    windows of three. Other texts are kept if their letters a token, byte share
-    and token entropy lie in the bands around the medians of their language,
-    taken over all texts that pass the base rules. Only ``doc_id``, ``text`` and
-    ``lang`` are read; an empty table gives no rows.
+    windows of three. Other texts are ``kept`` if their letters a token, byte
+    share and token entropy lie in the band of their language, or of their script
+    where ``lang`` is null or has no band. Null texts count as empty; repeated
+    rows are judged alike. Only ``doc_id``, ``text`` and ``lang`` are read; an
+    empty table gives no rows.
     """
-    repeated = F.lit(100) * F.col("n_repeat_words") > F.lit(MOST_REPEATED_PERCENT) * F.col("n_words")
-    some = F.greatest("n_tokens", F.lit(1))
-    measured = stored(
-        measures(documents, model_path)
-        .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | repeated)
-        .withColumn("letters_per_token", F.round(F.col("n_letters") / some, 3))
-        .withColumn("byte_share", F.round(F.col("n_byte_tokens") / some, 3))
-        .withColumn("token_entropy", F.round("token_entropy", 3)),
-        "fertility",
-    )
-    names = ("letters_per_token", "byte_share", "token_entropy")
-    # Rounded measures have few distinct values, so exact medians take little memory.
-    medians = (
-        measured.where(~F.col("base_failed"))
-        .groupBy("language")
-        .agg(*(F.median(name).alias(f"usual_{name}") for name in names))
-    )
+    found = documents.select(F.col("doc_id").cast("long"), verdict(F.col("text"), F.col("lang"), model_path).alias("found"))
+    return found.select("doc_id", "found.*")
 
-    def within(name: str, band: tuple[float, float]) -> Column:
-        usual = F.col(f"usual_{name}")
-        return F.col(name).between(band[0] * usual, band[1] * usual)
 
-    usual = (
-        within("letters_per_token", LETTERS_BAND)
-        & within("token_entropy", ENTROPY_BAND)
-        & (F.col("byte_share") <= F.col("usual_byte_share") + MOST_EXTRA_BYTES)
-    )
-    # At most one row for each code of three letters, so the medians may be broadcast.
-    return measured.join(F.broadcast(medians), "language", "left").select(
-        "doc_id", *WORD_COLUMNS, "base_failed", (~F.col("base_failed") & usual).alias("kept"), "language", *names
-    ).withColumn("kept", F.coalesce("kept", F.lit(False)))
+def kept_documents(documents: DataFrame, model_path: str) -> DataFrame:
+    """The rows of ``documents`` that ``judge`` keeps, with all their columns; rows without doc_id are judged too."""
+    return documents.where(verdict(F.col("text"), F.col("lang"), model_path)["kept"])

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.llm.pieces import load_tokenizer, word_tokenizer
+from clickwise.llm.pieces import WordTokenizer, load_tokenizer, vocabulary
 from clickwise.llm.tables import slices
 from clickwise.session import stored
 from clickwise.session import new_run_dir
@@ -74,7 +74,7 @@ def tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
         raise ValueError("token ids of more than 16 bits are not supported")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = vocabulary(WordTokenizer, tokenizer_path)
         for part in slices(batches, "text"):
             ids, lengths = tokenizer.encode(part.column("text"))
             ids = np.insert(ids.astype("<u2"), np.cumsum(lengths), end_id)

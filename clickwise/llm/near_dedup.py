@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.llm.pieces import totals
+from clickwise.llm.pieces import forget_vocabulary, totals
 from clickwise.llm.tables import slices
 from clickwise.operators.components import components
 from clickwise.session import stored
@@ -113,6 +113,7 @@ def banded(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, bands): a 128-bit key of each text's words, and the keys of its bands."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_vocabulary()
         for part in slices(batches, "text"):
             words, counts = word_hashes(part.column("text"))
             hashes, rows = shingle_hashes(words, counts)
@@ -267,7 +268,7 @@ def links_between_classes(buckets: DataFrame, texts: DataFrame, classes: DataFra
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .select("family", "low", "high", "doc_id", "class_id", "bands", "text", "part")
     )
-    return blocks.groupBy("family", "low", "high").applyInPandas(linked_in_block, "a long, b long")
+    return blocks.groupBy(F.struct("family", "low", "high").alias("block")).applyInPandas(linked_in_block, "a long, b long")
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:

@@ -125,7 +125,15 @@ class WordTokenizer:
         return ids, totals(lengths, pc.list_value_length(pieces).to_numpy())
 
 
-@lru_cache(maxsize=4)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer for the file at ``path``, with what it has learnt so far."""
-    return WordTokenizer(path)
+@lru_cache(maxsize=1)
+def vocabulary[T](kind: Callable[[str], T], path: str) -> T:
+    """``kind(path)``, with what it has learnt so far. A worker keeps one: the next takes the place of the last."""
+    forget_vocabulary()
+    return kind(path)
+
+
+def forget_vocabulary() -> None:
+    """Free what this worker has learnt for an earlier step that used a vocabulary."""
+    if vocabulary.cache_info().currsize:
+        vocabulary.cache_clear()
+        pa.default_memory_pool().release_unused()

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.byte_bpe import byte_tokenizer
+from clickwise.llm.byte_bpe import ByteTokenizer
+from clickwise.llm.pieces import vocabulary
 from clickwise.llm.tables import slices
 
 
@@ -33,7 +34,7 @@ def section_token_counts(documents: DataFrame, ranks_path: str, separator: str =
         raise ValueError("the separator must not be empty")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_tokenizer(ranks_path)
+        tokenizer = vocabulary(ByteTokenizer, ranks_path)
         for part in slices(batches, "text"):
             texts = part.column("text")
             split = pc.split_pattern(texts, separator)
