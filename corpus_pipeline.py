@@ -16,10 +16,8 @@ from clickwise.session import prepare, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that pass the word rules and the tokeniser's bands."""
-    verdicts = fertility.judge(docs, tokenizer_file("piece_bpe_32k.model"))
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """Documents that pass the word rules and the tokeniser's bands, each by its own text."""
+    return fertility.kept_documents(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -31,10 +29,13 @@ def shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each class of near-duplicates: the one with the smallest doc_id."""
+    """One document of each class of near-duplicates: the one with the smallest doc_id.
+
+    Documents without doc_id belong to no class and stay. Of rows that repeat a doc_id, all or none do.
+    """
     classes = near_dedup.duplicate_classes(docs)
-    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs["doc_id"] == first["first_id"], "left_semi")
+    later = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("later_id")).distinct()
+    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
