@@ -157,17 +157,20 @@ def sliding_distinct_counts(
 ) -> DataFrame:
     """Exact distinct ``distinct_col`` values in every sliding window: ``window_start, window_end, count``.
 
-    Values are first made distinct per pane, then spread over the pane's
-    windows and made distinct per window; the final count per window only
-    sums partial counts, so no window's values meet in one task.
+    A visit counts in the windows that hold it but not the same value's visit
+    before it, which is one run of window ends. The runs' first and last ends are
+    summed over all values; no visit is expanded to its windows.
     """
     per_pane = df.where(F.col(time_col).isNotNull() & F.col(distinct_col).isNotNull()).select(
-        floor_to(F.col(time_col), slide).alias("pane"), distinct_col
+        floor_to(F.col(time_col), slide).alias("pane"), F.col(distinct_col).alias("value")
     ).distinct()
-    return (
-        per_pane.select(F.explode(sliding_window_ends(F.col("pane"), size, slide)).alias("window_end"), distinct_col)
-        .distinct()
-        .groupBy("window_end")
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .select((F.col("window_end") - F.lit(size)).alias("window_start"), "window_end", count_name)
-    )
+    before = F.lag("pane").over(Window.partitionBy("value").orderBy("pane"))
+    first, after_last = F.greatest(F.col("pane"), before + size) + slide, F.col("pane") + (size + slide)
+    changes = F.array(F.struct(first.alias("end"), F.lit(1).alias("delta")), F.struct(after_last.alias("end"), F.lit(-1).alias("delta")))
+    deltas = per_pane.select(changes.alias("changes")).select(F.explode("changes").alias("c"))
+    deltas = deltas.groupBy(F.col("c.end").alias("end_from")).agg(F.sum("c.delta").alias("delta")).where(F.col("delta") != 0)
+    in_order = Window.orderBy("end_from")  # one row for each window end at most
+    runs = deltas.select(
+        F.sum("delta").over(in_order).alias("count"), "end_from", F.lead("end_from").over(in_order).alias("end_to")
+    ).where(F.col("count") > 0)
+    return expand_intervals(runs, None, size, slide, count_name)

@@ -69,3 +69,7 @@ class Ledger:
         """The counts that all batches before ``batch_id`` added to the ``parts``; a key may have several rows."""
         rows = self._read(blocks_before(batch_id))
         return rows if parts is None else rows.where(parts)
+
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """The counts that one batch added."""
+        return self._read([(batch_id, 1)])

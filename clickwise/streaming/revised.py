@@ -1,9 +1,10 @@
 """Sliding counts and rankings that are revised as late rows arrive.
 
-Each micro-batch adds its counts per pane to a pane table under its batch id, and
-then computes anew only the hours of windows that its rows touch. Those partitions
-of the result are replaced whole, so a batch that runs again after a failure counts
-nothing twice, and no window holds a key twice. Rankings are not replaced but
+Each micro-batch adds its counts per pane to a ledger, and then computes anew the
+windows that its rows touch. The result is partitioned by window end in steps of
+the window size, so a row touches two partitions at most. These are replaced
+whole: a batch that runs again after a failure counts nothing twice, and no window
+holds a key twice. Rankings are not replaced but
 appended: each batch adds a revision of every open window that it touches.
 """
 
@@ -16,13 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from clickwise.functions.time import floor_to
 from clickwise.operators.topn import top_n_over_runs
 from clickwise.operators.windows import count_intervals, pane_counts, sliding_counts
+from clickwise.streaming.ledger import Ledger
 from clickwise.streaming.ranked import newest_times
 
 HOUR = 3600
 
 
-def _hours(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(floor_to(first, HOUR), floor_to(last, HOUR), F.lit(HOUR).cast("long")))
+def _steps(first: Column, last: Column, step: int) -> Column:
+    return F.explode(F.sequence(floor_to(first, step), floor_to(last, step), F.lit(step).cast("long")))
 
 
 def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
@@ -30,12 +32,21 @@ def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
     writer.partitionBy(*columns).parquet(path)
 
 
-def _add_panes(batch: DataFrame, batch_id: int, time_col: str, key: str, slide: int, path: str) -> DataFrame:
-    """Add the counts of ``batch`` to the pane table at ``path`` and return all panes up to this batch."""
-    new = pane_counts(batch, time_col, key, slide)
-    new = new.withColumns({"bucket": floor_to(F.col("pane"), HOUR), "batch_id": F.lit(batch_id).cast("long")})
-    _replace_partitions(new, path, "bucket", "batch_id")
-    return batch.sparkSession.read.schema(new.schema).parquet(path).where(F.col("batch_id") <= batch_id)
+class _Panes:
+    """The counts per ``key`` and pane of all batches up to this one, by hour."""
+
+    def __init__(self, batch: DataFrame, batch_id: int, time_col: str, key: str, slide: int, path: str):
+        self._ledger = Ledger(batch.sparkSession, path, f"`{key}` {batch.schema[key].dataType.simpleString()}, pane long", "hour")
+        self._batch_id = batch_id
+        counts = pane_counts(batch, time_col, key, slide).withColumn("hour", floor_to("pane", HOUR))
+        self._ledger.add(batch_id, counts)
+        #: The panes that the batch added to.
+        self.added = self._ledger.of_batch(batch_id).select("pane").distinct()
+
+    def around(self, windows: DataFrame, first: Column, last: Column) -> DataFrame:
+        """All counts in the hours from ``first`` to ``last`` of each row of ``windows``."""
+        hours = [r.hour for r in windows.select(_steps(first, last, HOUR).alias("hour")).distinct().collect()]  # a row an hour
+        return self._ledger.before(self._batch_id + 1, F.col("hour").isin(hours))
 
 
 def start_revised_counts(
@@ -50,17 +61,18 @@ def start_revised_counts(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a query that keeps one row per sliding window and ``key`` in ``output``, partitioned by ``hour`` of the window end."""
+    """Start a query that keeps one row per sliding window and ``key`` in ``output``.
+
+    Its partitions ``first_end`` hold the windows that end within ``size`` seconds from there.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        panes = _add_panes(batch, batch_id, time_col, key, slide, state_dir)
-        added = panes.where(F.col("batch_id") == batch_id).select("pane").distinct()
-        touched = added.select(_hours(F.col("pane") + slide, F.col("pane") + size).alias("hour")).distinct()
-        needed = touched.select(_hours(F.col("hour") - size, F.col("hour")).alias("bucket")).distinct()
-        known = panes.join(needed, "bucket", "left_semi")
+        panes = _Panes(batch, batch_id, time_col, key, slide, state_dir)
+        touched = panes.added.select(_steps(F.col("pane") + slide, F.col("pane") + size, size).alias("first_end")).distinct()
+        known = panes.around(touched, F.col("first_end") - size, F.col("first_end") + size)
         counts = sliding_counts(known, "pane", key, size, slide, count_name, weight=F.col("count"))
-        counts = counts.withColumn("hour", floor_to(F.col("window_end"), HOUR)).join(touched, "hour", "left_semi")
-        _replace_partitions(counts, output, "hour")
+        counts = counts.withColumn("first_end", floor_to(F.col("window_end"), size)).join(touched, "first_end", "left_semi")
+        _replace_partitions(counts, output, "first_end")
 
     writer = stream.select(key, time_col).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -92,13 +104,13 @@ def start_revised_top_n(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         before, _ = newest_times(batch, batch_id, time_col, progress_path)
-        panes = _add_panes(batch, batch_id, time_col, key, slide, panes_path)
+        panes = _Panes(batch, batch_id, time_col, key, slide, panes_path)
         ends = F.explode(F.sequence(F.col("pane") + slide, F.col("pane") + size, F.lit(slide).cast("long")))
-        touched = panes.where(F.col("batch_id") == batch_id).select("pane").distinct().select(ends.alias("window_end")).distinct()
+        touched = panes.added.select(ends.alias("window_end")).distinct()
         if before is not None:
             touched = touched.where(F.col("window_end") > before - lateness)
-        needed = touched.select(_hours(F.col("window_end") - size, F.col("window_end") - slide).alias("bucket")).distinct()
-        runs = count_intervals(panes.join(needed, "bucket", "left_semi"), "pane", [key], size, slide, weight=F.col("count"))
+        known = panes.around(touched, F.col("window_end") - size, F.col("window_end") - slide)
+        runs = count_intervals(known, "pane", [key], size, slide, weight=F.col("count"))
         ranked = top_n_over_runs(runs, key, slide, size, n, count_name).join(touched, "window_end", "left_semi")
         ranked.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
