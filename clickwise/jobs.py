@@ -60,9 +60,14 @@ def hot_items(spark: SparkSession, base: str, output: str | None = None) -> Data
 
 
 def item_view_counts(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Page views per item in every 1 hour window sliding by 5 seconds, written as ``item_view_counts`` by day."""
-    counts = trending.item_view_counts(_table(spark, base, "user_behavior"))
-    return write_table(counts, f"{_output(spark, output, 'item_view_counts')}/item_view_counts", day_of("window_start"))
+    """Page views per item in every 1 hour window sliding by 5 seconds.
+
+    The table ``item_view_runs`` holds them by day of the first window end, with one row for all neighbouring
+    windows of an item that have the same count. They become a row each when the table is read.
+    """
+    runs = trending.item_view_runs(_table(spark, base, "user_behavior"))
+    written = write_table(runs, f"{_output(spark, output, 'item_view_counts')}/item_view_runs", day_of("end_from"))
+    return trending.item_view_counts(written)
 
 
 def hot_categories(spark: SparkSession, base: str) -> DataFrame:
@@ -255,6 +260,11 @@ def access_late_lines(spark: SparkSession, base: str) -> DataFrame:
     return quality.access_late_lines(_requests(spark, base))
 
 
+def failing_urls(spark: SparkSession, base: str) -> DataFrame:
+    """URLs whose requests end in errors, per day."""
+    return quality.failing_urls(_table(spark, base, "access_log"))
+
+
 # Ingest.
 def _parsed_lines(spark: SparkSession, base: str, layout: csv.Layout, output: str | None) -> DataFrame:
     output = _output(spark, output, f"{layout.kind}_lines")
@@ -349,6 +359,11 @@ def guessed_logins(spark: SparkSession, base: str) -> DataFrame:
     return logins.guessed_logins(_table(spark, base, "login_log"))
 
 
+def guessed_login_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Activity and purchases on each account after a probably guessed login, until its next login."""
+    return logins.guessed_login_impact(_table(spark, base, "login_log"), _table(spark, base, "user_behavior"))
+
+
 def login_attack_groups(spark: SparkSession, base: str) -> DataFrame:
     """Accounts grouped by the client IPs that their failed logins share."""
     return logins.login_attack_groups(_table(spark, base, "login_log"))

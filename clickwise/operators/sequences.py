@@ -16,8 +16,9 @@ with the order, such as the hour of the event or a block of arrival numbers):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,34 +95,33 @@ def running_max_before(
     return joined.withColumn(out_col, best).drop("_bucket", "_in_max", "_prefix_max")
 
 
-# Failed-login burst state machine, folded over one segment's seconds in order.
-# A second holds n failures (the first with number seq) and then perhaps the
-# success that ends the segment. State: open flag, opening time and seq, last
-# failure time, failure count, and the bursts emitted so far. A second at or
-# after opening + span closes the burst (emitted when it holds at least
-# min_fails failures) and is then handled afresh; failures open or join a burst;
-# a success inside an open burst cancels it.
-_BURST_FOLD = """
-aggregate(
-  rows,
-  named_struct('open', false, 't0', cast(null as bigint), 'fseq', cast(null as bigint),
-               'last', cast(null as bigint), 'cnt', 0L,
-               'out', cast(array() as array<struct<first_seq:bigint,first_fail_time:bigint,last_fail_time:bigint,fail_count:bigint>>)),
-  (s, r) -> named_struct(
-    'open', NOT r.success,
-    't0', CASE WHEN s.open AND r.epoch_s < s.t0 + {span} THEN s.t0 ELSE r.epoch_s END,
-    'fseq', CASE WHEN s.open AND r.epoch_s < s.t0 + {span} THEN s.fseq ELSE r.seq END,
-    'last', r.epoch_s,
-    'cnt', CASE WHEN s.open AND r.epoch_s < s.t0 + {span} THEN s.cnt + r.n ELSE r.n END,
-    'out', CASE WHEN s.open AND r.epoch_s >= s.t0 + {span} AND s.cnt >= {min_fails}
-                THEN array_append(s.out, named_struct('first_seq', s.fseq, 'first_fail_time', s.t0,
-                                                      'last_fail_time', s.last, 'fail_count', s.cnt))
-                ELSE s.out END),
-  s -> CASE WHEN s.open AND s.cnt >= {min_fails}
-            THEN array_append(s.out, named_struct('first_seq', s.fseq, 'first_fail_time', s.t0,
-                                                  'last_fail_time', s.last, 'fail_count', s.cnt))
-            ELSE s.out END)
-"""
+def _scan_bursts(span: int, min_fails: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Walk the seconds of one key after another, holding one open burst at a time."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        user, first_seq, opened, last, count = None, None, None, None, 0
+        for batch in batches:
+            found = []
+            for key, t, success, n, seq in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if count and (key != user or t >= opened + span):
+                    if count >= min_fails:
+                        found.append((user, first_seq, opened, last, count))
+                    count = 0
+                if success:
+                    count = 0
+                if n:
+                    if not count:
+                        user, first_seq, opened = key, seq, t
+                    last, count = t, count + n
+            yield _bursts(found)
+        yield _bursts([(user, first_seq, opened, last, count)] if count >= min_fails else [])
+
+    return scan
+
+
+def _bursts(found: list[tuple]) -> pa.RecordBatch:
+    names = ["user_id", "first_seq", "first_fail_time", "last_fail_time", "fail_count"]
+    return pa.record_batch([pa.array([row[i] for row in found], pa.int64()) for i in range(len(names))], names=names)
 
 
 def failure_bursts(
@@ -132,43 +132,32 @@ def failure_bursts(
     key_col: str = "user_id",
     time_col: str = "epoch_s",
     seq_col: str = "seq",
-    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Bursts of at least ``min_fails`` failures within ``span`` seconds of the first, with no success inside.
 
-    Rows are taken per key in ``(time, seq)`` order. A gap of ``span`` or more
-    between neighbours always closes any open burst, and so does a success, so the
-    sequence is cut into independent segments there. The state machine folds over
-    each segment separately (in the JVM, with ``aggregate``), over one entry per
-    second however many failures it holds. A burst still open at the end of a
-    key's data closes there.
+    Rows are taken per key in ``(time, seq)`` order. A success cancels the burst
+    that it falls into; a burst still open at the end of a key's data closes there.
+
+    A second is first reduced to whether it holds a success and to its failures
+    after the last one, however many there are. Successes far from any failure
+    are left out. The seconds of a key are then read in order by one task, which
+    holds one burst in memory, so an attack may go on for any length of time.
     """
-    base = events.select(
-        F.col(key_col).alias("user_id"),
+    rows = events.select(
+        F.col(key_col).cast("long").alias("user_id"),
         F.col(seq_col).alias("seq"),
-        F.col(time_col).alias("epoch_s"),
+        F.col(time_col).cast("long").alias("t"),
         F.coalesce(is_failure, F.lit(False)).alias("fail"),
     )
-    bucket = F.floor(F.col("epoch_s") / F.lit(bucket_seconds))
-    with_prev = previous_rows(base, ["user_id"], ["epoch_s", "seq"], bucket, ["epoch_s", "fail"], 1)
-    follows = F.coalesce(F.col("prev1.fail") & (F.col("epoch_s") - F.col("prev1.epoch_s") < F.lit(span)), F.lit(False))
-    place = F.struct("epoch_s", "seq")
-    # Successes matter only directly after a failure. A row's segment is the latest segment start at or before it.
-    rows = with_prev.where(F.col("fail") | follows).withColumn("_place", place).withColumn("_start", F.when(~follows, place))
-    placed = running_max_before(rows, ["user_id"], "_place", "_start", bucket, "_earlier")
-    seconds = placed.groupBy("user_id", F.coalesce("_start", "_earlier").alias("_segment"), "epoch_s").agg(
-        F.min(F.when(F.col("fail"), F.col("seq"))).alias("seq"),
-        F.count_if("fail").alias("n"),
-        F.max(~F.col("fail")).alias("success"),
-    )
-    fold = F.expr(_BURST_FOLD.format(span=int(span), min_fails=int(min_fails)))
-    segments = seconds.groupBy("user_id", "_segment").agg(
-        F.array_sort(F.collect_list(F.struct("epoch_s", "seq", "n", "success"))).alias("rows")
-    )
-    return segments.select("user_id", F.explode(fold).alias("b")).select(
-        "user_id",
-        F.col("b.first_seq").alias("first_seq"),
-        F.col("b.first_fail_time").alias("first_fail_time"),
-        F.col("b.last_fail_time").alias("last_fail_time"),
-        F.col("b.fail_count").alias("fail_count"),
-    )
+    failures, second = rows.where("fail").drop("fail"), ["user_id", "t"]
+    near = failures.select(*second).distinct().select("user_id", F.explode(F.sequence(F.col("t"), F.col("t") + (span - 1))).alias("t"))
+    successes = rows.where("not fail").join(near.distinct(), second, "left_semi")
+    successes = successes.groupBy(F.struct(*second).alias("at")).agg(F.max("seq").alias("last_success")).select("at.*", "last_success")
+    # The struct lets Spark split a second with very many failures before they are counted.
+    after = failures.join(successes, second, "left").where("last_success is null or seq > last_success")
+    after = after.groupBy(F.struct(*second).alias("at")).agg(F.count("*").alias("n"), F.min("seq").alias("first_seq"))
+    seconds = successes.join(after.select("at.*", "n", "first_seq"), second, "full")
+    in_order = seconds.select(*second, F.col("last_success").isNotNull().alias("success"), "n", "first_seq")
+    in_order = in_order.repartition("user_id").sortWithinPartitions(*second)
+    columns = "user_id long, first_seq long, first_fail_time long, last_fail_time long, fail_count long"
+    return in_order.mapInArrow(_scan_bursts(span, min_fails), columns)

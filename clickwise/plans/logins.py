@@ -155,6 +155,36 @@ def guessed_logins(logins: DataFrame, within: int = 3) -> DataFrame:
     )
 
 
+def guessed_login_impact(logins: DataFrame, behavior: DataFrame, within: int = 3) -> DataFrame:
+    """What happened on the account after each of the ``guessed_logins``, until its next login.
+
+    ``until_time`` is the next successful login of the same user, null if there is none. ``events`` and
+    ``purchases`` count the account's behaviour rows from the guessed login up to then; copies count once.
+    """
+    hour = F.floor(F.col("epoch_s") / F.lit(HOUR))
+    guessed = guessed_logins(logins, within).select("seq", "user_id", "login_time")
+    users = guessed.select("user_id").distinct()
+    entered = logins.where(F.col("event_type") == SUCCESS).join(users, "user_id", "left_semi").select("user_id", "seq", "epoch_s")
+    following = previous_rows(entered, ["user_id"], ["epoch_s", "seq"], hour, ["seq"]).where("prev1 is not null")
+    following = following.select(F.col("prev1.seq").alias("seq"), F.col("epoch_s").alias("until_time"))
+    # Every event belongs to the latest login at or before it: in one second, logins (0) come before events (1).
+    events = behavior.join(users, "user_id", "left_semi").select("user_id", "seq", "epoch_s", "behavior").distinct()
+    login = F.struct("epoch_s", "seq").alias("login")
+    rows = entered.select("user_id", "epoch_s", F.struct("epoch_s", F.lit(0).alias("kind"), "seq").alias("place"), login)
+    rows = rows.unionByName(
+        events.select("user_id", "epoch_s", F.struct("epoch_s", F.lit(1).alias("kind"), "seq").alias("place"), "behavior"),
+        allowMissingColumns=True,
+    )
+    found = running_max_before(rows, ["user_id"], "place", "login", hour, "last").where("place.kind = 1 and last is not null")
+    activity = found.groupBy(F.col("last.seq").alias("seq")).agg(
+        F.count("*").alias("events"), F.count_if(F.col("behavior") == "buy").alias("purchases")
+    )
+    counts = (F.coalesce(name, F.lit(0)).alias(name) for name in ("events", "purchases"))
+    return guessed.join(following, "seq", "left").join(activity, "seq", "left").select(
+        "seq", "user_id", "login_time", "until_time", *counts
+    )
+
+
 def login_attack_groups(logins: DataFrame) -> DataFrame:
     """Accounts with failed logins, grouped when they share client IPs directly or through other accounts.
 
@@ -231,6 +261,17 @@ SELECT seq, user_id, ip, login_time, min(epoch_s) AS first_fail_time, count(*) A
 FROM f GROUP BY ALL HAVING min(gap) < 3
 """
 
+GUESSED_LOGIN_IMPACT_SQL = f"""
+WITH g AS ({GUESSED_LOGINS_SQL}),
+e AS (SELECT DISTINCT seq, user_id, epoch_s, behavior FROM user_behavior),
+u AS (SELECT g.seq, g.user_id, g.login_time,
+             (SELECT min(epoch_s) FROM login_log l WHERE l.user_id = g.user_id AND l.event_type = 'success'
+              AND (l.epoch_s, l.seq) > (g.login_time, g.seq)) AS until_time FROM g)
+SELECT u.seq, u.user_id, u.login_time, u.until_time, count(e.seq) AS events, count(*) FILTER (e.behavior = 'buy') AS purchases
+FROM u LEFT JOIN e ON e.user_id = u.user_id AND e.epoch_s >= u.login_time AND e.epoch_s < coalesce(u.until_time, 1e18)
+GROUP BY ALL
+"""
+
 LOGIN_ATTACK_GROUPS_SQL = """
 WITH RECURSIVE f AS (SELECT user_id, ip, count(*) AS n FROM login_log WHERE event_type = 'fail' GROUP BY ALL),
 links AS (SELECT DISTINCT x.user_id AS a, y.user_id AS b FROM f x JOIN f y USING (ip)),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.time import format_epoch_ms
 from clickwise.operators.topn import report_blocks, sliding_top_n, top_n_per_group
-from clickwise.operators.windows import sliding_counts, tumbling_agg
+from clickwise.operators.windows import count_intervals, expand_intervals, sliding_counts, tumbling_agg
 
 PAGE_VIEW = "pv"
 
@@ -30,10 +30,14 @@ def hot_items(behavior: DataFrame, size: int = 3600, slide: int = 5, top: int =
     return sliding_top_n(views, "epoch_s", "item_id", size, slide, top, "view_count")
 
 
-def item_view_counts(behavior: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
-    """Page views per item in every sliding window: ``window_start, window_end, item_id, view_count``."""
-    views = page_views(behavior).select("item_id", "epoch_s")
-    return sliding_counts(views, "epoch_s", ["item_id"], size, slide, "view_count")
+def item_view_runs(behavior: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
+    """Page views per item as runs of window ends with a constant count: ``item_id, count, end_from, end_to``."""
+    return count_intervals(page_views(behavior).select("item_id", "epoch_s"), "epoch_s", ["item_id"], size, slide)
+
+
+def item_view_counts(runs: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
+    """``item_view_runs`` as one row per window and item: ``window_start, window_end, item_id, view_count``."""
+    return expand_intervals(runs, ["item_id"], size, slide, "view_count")
 
 
 def hot_categories(behavior: DataFrame, size: int = 3600, slide: int = 5, top: int = 3) -> DataFrame:

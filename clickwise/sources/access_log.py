@@ -61,3 +61,9 @@ def malformed_access_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, with their ``line_no``, for a quarantine table."""
     f = _fields(F.col("value"))
     return lines.where(~f["well_formed"]).select("line_no", "value")
+
+
+def status_of_line(value: Column) -> Column:
+    """The HTTP status in field 8 of a line; null where the field is missing or is not three digits."""
+    status = F.get(F.split(value, " ", -1), 8)
+    return F.when(status.rlike("^[0-9]{3}\\z"), status.cast("int"))

@@ -103,7 +103,8 @@ def event_order_pairs_stream(
     Rows up to ``disorder`` seconds behind the newest time are used. Rows wait in
     per-user state until the watermark passes them; only then is their order final, and they are
     released in order together with the last released row. An event-time
-    timeout at the newest buffered time flushes users that go quiet. Rows
+    timeout at the newest buffered time flushes users that go quiet. A user's
+    state goes once the watermark is ``within`` seconds past the last row. Rows
     behind the watermark are dropped by Spark before they reach the state.
     """
     flagged = logins.select(
@@ -149,18 +150,20 @@ def event_order_pairs_stream(
                     }
                 )
             last_t, last_seq, last_fail = int(t[-1]), int(seq[-1]), bool(fail[-1])
-        state.update(
-            (
-                [int(v) for v in held["epoch_s"]],
-                [int(v) for v in held["seq"]],
-                [bool(v) for v in held["fail"]],
-                last_t,
-                last_seq,
-                last_fail,
+        if len(held) or last_t is not None and last_t + within > watermark_s:
+            state.update(
+                (
+                    [int(v) for v in held["epoch_s"]],
+                    [int(v) for v in held["seq"]],
+                    [bool(v) for v in held["fail"]],
+                    last_t,
+                    last_seq,
+                    last_fail,
+                )
             )
-        )
-        if len(held):
-            state.setTimeoutTimestamp(int(held["epoch_s"].max()) * 1000 + 1000)
+            state.setTimeoutTimestamp((int(held["epoch_s"].max()) + 1 if len(held) else last_t + within) * 1000)
+        elif state.exists:
+            state.remove()
         if out is not None:
             yield out
 

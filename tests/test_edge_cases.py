@@ -67,6 +67,23 @@ def test_failure_bursts(spark, events, expected):
     assert got == expected
 
 
+def test_an_attack_of_three_days_without_a_pause(spark):
+    seconds = 3 * 86400
+    attack = spark.range(seconds).selectExpr("id as seq", "7L as user_id", "'ip' as ip", "'fail' as event_type", f"{T0} + id as epoch_s")
+    quiet = attack.where("seq % 50000 = 0").selectExpr("seq + 1000000 as seq", "user_id", "ip", "'success' as event_type", "epoch_s")
+    found = logins.login_failure_bursts(attack).orderBy("first_seq").collect()
+    assert [r.first_seq for r in found] == list(range(0, seconds, 2)) and {r.fail_count for r in found} == {2}
+    # A success cancels the burst that it falls into, and the next second opens another.
+    found = logins.login_failure_bursts(attack.unionByName(quiet)).orderBy("first_seq").collect()
+    want, t = [], 0
+    while t < seconds:
+        hit = next((s for s in (t, t + 1) if s % 50000 == 0), None)
+        if hit is None and t + 1 < seconds:
+            want.append(t)
+        t = t + 2 if hit is None else hit + 1
+    assert [r.first_seq for r in found] == want
+
+
 def test_streaks_of_three(spark):
     df = _logins(spark, ["f0", "f1", "f2", "f4", "f9"])
     got = sorted((r["first_fail_time"] - T0, r["last_fail_time"] - T0) for r in logins.login_fail_streaks(df).collect())
