@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clickwise.operators.components import components
 from clickwise.operators.sequences import failure_bursts, previous_rows, running_max_before
 from clickwise.operators.windows import tumbling_agg
+from clickwise.session import stored
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -162,7 +163,7 @@ def guessed_login_impact(logins: DataFrame, behavior: DataFrame, within: int = 3
     ``purchases`` count the account's behaviour rows from the guessed login up to then; copies count once.
     """
     hour = F.floor(F.col("epoch_s") / F.lit(HOUR))
-    guessed = guessed_logins(logins, within).select("seq", "user_id", "login_time")
+    guessed = stored(guessed_logins(logins, within).select("seq", "user_id", "login_time"), "guessed-logins")
     users = guessed.select("user_id").distinct()
     entered = logins.where(F.col("event_type") == SUCCESS).join(users, "user_id", "left_semi").select("user_id", "seq", "epoch_s")
     following = previous_rows(entered, ["user_id"], ["epoch_s", "seq"], hour, ["seq"]).where("prev1 is not null")

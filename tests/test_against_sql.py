@@ -86,8 +86,6 @@ ODD = [
     (jobs.channel_install_funnel, marketing.CHANNEL_INSTALL_FUNNEL_SQL),
     (jobs.guessed_logins, logins.GUESSED_LOGINS_SQL),
     (jobs.login_attack_groups, logins.LOGIN_ATTACK_GROUPS_SQL),
-    (jobs.guessed_login_impact, logins.GUESSED_LOGIN_IMPACT_SQL),
-    (jobs.failing_urls, quality.FAILING_URLS_SQL),
     (jobs.local_hour_report, overview.LOCAL_HOUR_REPORT_SQL),
     (jobs.guessed_login_impact, logins.GUESSED_LOGIN_IMPACT_SQL),
     (jobs.failing_urls, quality.FAILING_URLS_SQL),
