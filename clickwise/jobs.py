@@ -67,7 +67,7 @@ def item_view_counts(spark: SparkSession, base: str, output: str | None = None)
     """
     runs = trending.item_view_runs(_table(spark, base, "user_behavior"))
     written = write_table(runs, f"{_output(spark, output, 'item_view_counts')}/item_view_runs", day_of("end_from"))
-    return trending.item_view_counts(written)
+    return trending.expand_item_views(written)
 
 
 def hot_categories(spark: SparkSession, base: str) -> DataFrame:

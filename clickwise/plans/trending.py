@@ -35,11 +35,16 @@ def item_view_runs(behavior: DataFrame, size: int = 3600, slide: int = 5) -> Dat
     return count_intervals(page_views(behavior).select("item_id", "epoch_s"), "epoch_s", ["item_id"], size, slide)
 
 
-def item_view_counts(runs: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
+def expand_item_views(runs: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
     """``item_view_runs`` as one row per window and item: ``window_start, window_end, item_id, view_count``."""
     return expand_intervals(runs, ["item_id"], size, slide, "view_count")
 
 
+def item_view_counts(behavior: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
+    """Page views per item in every sliding window: ``window_start, window_end, item_id, view_count``."""
+    return expand_item_views(item_view_runs(behavior, size, slide), size, slide)
+
+
 def hot_categories(behavior: DataFrame, size: int = 3600, slide: int = 5, top: int = 3) -> DataFrame:
     """Top categories by page views per sliding window; rows without a category are left out."""
     views = page_views(behavior).where(F.col("category_id").isNotNull()).select("category_id", "epoch_s")
