@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.near_dedup import mixed, word_hashes
-from clickwise.llm.tables import slices
+from clickwise.llm.tables import slices, stored_without_shuffles
 from clickwise.session import stored
 
 ORDER = 3
@@ -156,4 +156,5 @@ def backoff_scores(documents: DataFrame) -> DataFrame:
 
     sent = parts.select("part", "lengths", "words", "codes").mapInArrow(send, "range long, part long, gaps binary, counts binary")
     counted = sent.groupBy("range").applyInArrow(count, "part long, range long, elsewhere binary")
+    counted = stored_without_shuffles(counted, "run-counts")  # the runs take more disk than all else
     return parts.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(score, "doc_id long, n_words long, log_score double")

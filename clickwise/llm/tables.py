@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from clickwise.session import stored
 
 #: Bytes of text that a task works on at once; one longer text is taken alone.
 SLICE_BYTES = 2 << 20
@@ -24,3 +27,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def stored_without_shuffles(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as ``stored`` does, and let Spark delete the work's shuffle files at its end, since nothing reads them again."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(key, before)
