@@ -1,10 +1,10 @@
 """Exact top-k inner products with a pivot table.
 
-With one more component, which brings all candidates to the same length, a
-larger inner product is a smaller distance. Distances of every candidate to a
-few pivots are computed once. By the triangle inequality they bound a
-candidate's distance to a query from below, so its score from above. Candidates
-are scored in the order of their bounds until no bound reaches the k-th score.
+A vector's distances to many pivots, computed once, fix its place in the space
+that the pivots span and its distance from that space. Two vectors' places give
+their inner product there, and the distances bound the rest, so every
+candidate's score is bounded from above. Candidates are scored in the order of
+their bounds until no bound reaches the k-th score.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickwise.session import stored
 
-PIVOTS = 32
+PIVOTS = 48
 CANDIDATE_BLOCK, QUERY_BLOCK = 1 << 13, 1 << 10
 
 #: Candidates scored at first for each query; the number doubles until the bounds stop the search.
@@ -59,20 +59,21 @@ def _widened(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
 
 
+def _placed(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's place in the space of the orthogonal ``axes``, and its distance from that space."""
+    places, squares = vectors @ axes, (vectors**2).sum(axis=1)
+    # A little too far, which covers rounding.
+    return places, np.sqrt(np.maximum(squares - (places**2).sum(axis=1), 0) + 1e-9 * squares)
+
+
 def best_in_block(
-    queries: np.ndarray, query_ids: np.ndarray, block: np.ndarray, ids: np.ndarray, pivots: np.ndarray, longest: float, k: int
+    queries: np.ndarray, query_ids: np.ndarray, block: np.ndarray, ids: np.ndarray, pivots: np.ndarray, k: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query, ids, scores) of the ``k`` best candidates of a block, and of all that tie with the last."""
-    squares = (block**2).sum(axis=1)
-    height = np.sqrt(np.maximum(longest - squares, 0))
-    # Pivots lie in the plane of the queries, where the added component is 0.
-    to_pivots = np.sqrt(np.maximum(squares[:, None] + (pivots**2).sum(axis=1) - 2 * block @ pivots.T, 0) + height[:, None] ** 2)
-    lengths = (queries**2).sum(axis=1)
-    to_pivots = np.ascontiguousarray(to_pivots.T)  # one long row a pivot is faster to compare
-    from_queries = np.sqrt(np.maximum(lengths[:, None] + (pivots**2).sum(axis=1) - 2 * queries @ pivots.T, 0))
-    for query, query_id, length, distances in zip(queries, query_ids, lengths, from_queries, strict=True):
-        nearest = np.abs(to_pivots - distances[:, None]).max(axis=0)
-        bounds = (length + longest - nearest**2) / 2 + 1e-6 * (length + longest + 1)  # the margin covers rounding
+    axes = np.linalg.qr(pivots.T)[0]
+    (places, rest), (query_places, query_rest) = (_placed(vectors, axes) for vectors in (block, queries))
+    for query, query_id, place, far in zip(queries, query_ids, query_places, query_rest, strict=True):
+        bounds = places @ place + rest * far
         bounds[ids == query_id] = -np.inf
         n = FIRST_SCORED
         while True:
@@ -94,11 +95,11 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
     Both tables hold (vec_id, vector) with whole-number components. Ties go to
     the smaller vec_id; rows with the query's own id are no candidates. A query
     with fewer candidates gets all of them. Vectors of different lengths count
-    as filled up with zeros. Repeated candidates are ranked each.
+    as filled up with zeros. Repeated candidates are ranked each; a repeated query
+    is asked once, with the smallest of its vectors.
     """
-    n_vectors, longest = vectors.agg(
-        F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    ).first()
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    n_vectors = vectors.count()
     n_queries = queries.count()
     n_blocks = max(1, -(-n_vectors // CANDIDATE_BLOCK))
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
@@ -115,7 +116,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
                 ]
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
                 for query_id, found, scores in best_in_block(
-                    sides[1], query_ids, sides[0], ids, _widened(pivots, wide), longest, k
+                    sides[1], query_ids, sides[0], ids, _widened(pivots, wide), k
                 ):
                     best = np.lexsort((found, -scores))[:k]
                     columns = [np.full(len(best), query_id), found[best], scores[best].astype(np.int64)]
