@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.functions.time import UTC, day_of
-from clickwise.plans import ads, estimates, journeys, logins, marketing, overview, quality, traffic, trending
+from clickwise.plans import ads, estimates, journeys, logins, marketing, overview, predictions, profiles, quality, traffic, trending
 from clickwise.session import new_run_dir, prepare
 from clickwise.sources import csv_lines as csv
 from clickwise.sources.access_log import malformed_access_lines, tag_access_log
@@ -374,3 +374,19 @@ def local_hour_report(spark: SparkSession, base: str, zone: str = SHOP_ZONE, log
     """Key figures of all logs per clock hour in the shop's time zone."""
     names = ["user_behavior", "access_log", "marketing_events", "ad_click_log", "login_log"]
     return overview.local_hour_report(*(_table(spark, base, name) for name in names), zone=zone, log_zone=log_zone)
+
+
+# Who are the users, and what will they do.
+def user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """One profile per user from the behaviour, ad click and login logs."""
+    return profiles.user_profiles(*(_table(spark, base, name) for name in ("user_behavior", "ad_click_log", "login_log")))
+
+
+def next_day_buyers(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each user is to buy something on the day after the log's last one."""
+    return predictions.next_day_buyers(_table(spark, base, "user_behavior"))
+
+
+def user_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """For each user, 10 items not viewed yet that users of the same taste view."""
+    return predictions.user_recommendations(_table(spark, base, "user_behavior"))

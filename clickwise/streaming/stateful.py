@@ -8,6 +8,7 @@ applying its state, so results do not depend on how a batch was split.
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -228,3 +229,54 @@ def failure_bursts_stream(logins: DataFrame, span: int = 2, min_fails: int = 2,
     return flagged.groupBy("user_id").applyInPandasWithState(
         step, BURST_OUTPUT, BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+REMINDER_OUTPUT = "user_id long, item_id long, cart_time long"
+REMINDER_STATE = "carts array<long>, purchases array<long>"
+
+
+def cart_reminders_stream(behavior: DataFrame, wait: int = 86400, disorder: int = 10800) -> DataFrame:
+    """One reminder for each item that a user put into the cart and neither bought nor put there again within ``wait`` seconds.
+
+    A reminder is issued ``disorder`` seconds after the wait, by the time of the
+    newest row of any behaviour, so rows may be that late. State is held per user
+    and item: carts that wait, and what late rows may still need. It goes once
+    all carts are decided. Repeated rows change nothing.
+    """
+    time = F.timestamp_seconds("epoch_s").alias("event_ts")
+    rows = behavior.select("user_id", "item_id", "behavior", "epoch_s", time)
+    rows = rows.withWatermark("event_ts", f"{disorder * 1000 + 1} milliseconds")  # Spark drops rows that equal the watermark
+    # The condition names the event time, or Spark would filter first and rows of other behaviours wouldn't advance the watermark.
+    rows = rows.where(F.when(F.col("behavior").isin("cart", "buy"), F.col("event_ts")).isNotNull())
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        carts, purchases = map(set, state.get) if state.exists else (set(), set())
+        for chunk in chunks:
+            bought = chunk["behavior"] == "buy"
+            purchases.update(chunk["epoch_s"][bought].tolist())
+            carts.update(chunk["epoch_s"][~bought].tolist())
+        passed = state.getCurrentWatermarkMs() // 1000
+        later_carts, later_purchases = sorted(carts), sorted(purchases)
+
+        def is_open(cart: int) -> bool:
+            at, sale = bisect_right(later_carts, cart), bisect_left(later_purchases, cart)
+            again = at < len(later_carts) and later_carts[at] < cart + wait
+            return not again and not (sale < len(later_purchases) and later_purchases[sale] < cart + wait)
+
+        waiting = [t for t in later_carts if is_open(t)]
+        due = [t for t in waiting if t + wait <= passed + 1]
+        waiting = [t for t in waiting if t + wait > passed + 1]
+        carts = {t for t in carts if t > passed} | set(waiting)
+        purchases = {t for t in purchases if t > passed}
+        if carts or purchases:
+            state.update((sorted(carts), sorted(purchases)))
+            next_change = min(waiting) + wait if waiting else max(carts | purchases) + 1
+            state.setTimeoutTimestamp(next_change * 1000 - 2)  # the watermark ends in 999 ms and must be past it
+        elif state.exists:
+            state.remove()
+        if due:
+            yield pd.DataFrame({"user_id": key[0], "item_id": key[1], "cart_time": due})
+
+    return rows.groupBy("user_id", "item_id").applyInPandasWithState(
+        step, REMINDER_OUTPUT, REMINDER_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )

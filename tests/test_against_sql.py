@@ -4,7 +4,7 @@ import pytest
 from compare import duck, same_rows
 
 from clickwise import jobs
-from clickwise.plans import ads, journeys, logins, marketing, overview, quality, traffic, trending
+from clickwise.plans import ads, journeys, logins, marketing, overview, profiles, quality, traffic, trending
 from clickwise.sources import csv_lines
 
 CASES = [
@@ -56,6 +56,7 @@ CASES = [
     (jobs.guessed_login_impact, logins.GUESSED_LOGIN_IMPACT_SQL),
     (jobs.failing_urls, quality.FAILING_URLS_SQL),
     (jobs.local_hour_report, overview.LOCAL_HOUR_REPORT_SQL),
+    (jobs.user_profiles, profiles.USER_PROFILES_SQL),
 ]
 
 
@@ -87,6 +88,7 @@ ODD = [
     (jobs.guessed_logins, logins.GUESSED_LOGINS_SQL),
     (jobs.login_attack_groups, logins.LOGIN_ATTACK_GROUPS_SQL),
     (jobs.local_hour_report, overview.LOCAL_HOUR_REPORT_SQL),
+    (jobs.user_profiles, profiles.USER_PROFILES_SQL),
     (jobs.guessed_login_impact, logins.GUESSED_LOGIN_IMPACT_SQL),
     (jobs.failing_urls, quality.FAILING_URLS_SQL),
 ]
