@@ -232,7 +232,8 @@ def _search_trees(asked: DataFrame, trees: DataFrame, n_trees: int, k: int, same
     block = F.pmod(F.xxhash64("number"), F.lit(n_blocks))
     blocks = asked.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*asked.columns)).alias("asked"))
     every_tree = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(n_trees, 1) - 1).cast("long")))
-    met = blocks.withColumn("tree", every_tree).repartition("tree", "block").join(trees, "tree").drop("tree", "block")
+    # Files of trees are far smaller than the trees, so that Spark would take large ones for small enough to broadcast.
+    met = blocks.withColumn("tree", every_tree).join(trees.hint("merge"), "tree").drop("tree", "block")
     return met.mapInArrow(visit, "number long, row long, score long")
 
 
@@ -261,7 +262,7 @@ def hard_negatives(
     positives = positives.select(F.col("number").alias("vec_id"), F.col("row").alias("positive_id"), F.col("score").alias("positive_score"))
     lowest = F.ceil(F.col("positive_score") * least_percent / 100)
     pairs = stored(
-        positives.join(anchors.select("vec_id", "label", "vector"), "vec_id")
+        positives.join(anchors.select("vec_id", "label", "vector").hint("merge"), "vec_id")
         .withColumns({"lowest": lowest.cast("double"), "highest": F.col("positive_score").cast("double")})
         .withColumn("number", F.monotonically_increasing_id()),
         "positives",

@@ -90,3 +90,13 @@ def test_small_tables(spark):
     for rows, n in (([], 0), (one, 0), (few, 1)):
         vectors = labelled_vectors(spark.createDataFrame(rows, schema))
         assert hard_negatives.hard_negatives(vectors, vectors.where("vec_id = 0")).count() == n
+
+
+def test_trees_are_not_broadcast(spark):
+    # Equal made-up vectors take next to nothing on disk, but their full size in memory.
+    vectors = spark.range(3000).selectExpr("id as vec_id", "id % 2 as label", "array_repeat(1.0D, 64) as vector")
+    trees, n_trees = hard_negatives._trees(vectors)
+    asked = vectors.where("vec_id < 9").selectExpr("vec_id as number", "*", "-1e9D as lowest", "1e9D as highest")
+    found = hard_negatives._search_trees(asked, trees, n_trees, 2, same_label=True)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.number, r.row) for r in found.where("number < 2").collect()) == [(0, 2), (0, 4), (1, 3), (1, 5)]
