@@ -1,14 +1,17 @@
 """Laws the jobs must keep, checked on real tables and against brute-force references."""
 
 import random
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickwise import jobs
+from clickwise.operators import topn
 from clickwise.operators.components import components
 from clickwise.operators.sequences import previous_rows
+from clickwise.operators.windows import count_intervals
 from clickwise.plans import ads, estimates, logins
 from clickwise.sources.tables import read_table
 
@@ -125,3 +128,9 @@ def test_components_of_a_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100), (200, 300)]
     found = components(spark.createDataFrame(links, "a long, b long"))
     assert dict(map(tuple, found.collect())) == {i: 0 for i in range(41)} | {200: 200, 300: 200}
+
+
+def test_change_points_are_not_shuffled(spark):
+    views = spark.createDataFrame([(1, 5)], "item long, t long")
+    plan = count_intervals(views, "t", "item", 600, 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
