@@ -16,12 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.functions.time import floor_to
 from clickwise.operators.topn import top_n_over_runs
-from clickwise.operators.windows import count_intervals, pane_counts, sliding_counts
+from clickwise.operators.windows import count_intervals, expand_intervals, pane_counts
 from clickwise.streaming.ledger import Ledger
 from clickwise.streaming.ranked import newest_times
 
 HOUR = 3600
 
+#: Partitions that one task writes, about: fewer than the files that it may keep open without sorting its rows.
+PARTITIONS_TOGETHER = 4
+
 
 def _steps(first: Column, last: Column, step: int) -> Column:
     return F.explode(F.sequence(floor_to(first, step), floor_to(last, step), F.lit(step).cast("long")))
@@ -49,6 +52,21 @@ class _Panes:
         return self._ledger.before(self._batch_id + 1, F.col("hour").isin(hours))
 
 
+def partition_counts(known: DataFrame, touched: DataFrame, key: str, size: int, slide: int, count_name: str) -> DataFrame:
+    """The windows of the ``touched`` partitions (first_end) from the counts per pane in ``known``.
+
+    Runs of windows are cut at the partitions' bounds and dealt to them. They
+    become a row for each window at the end, so that no such row is shuffled.
+    """
+    runs = count_intervals(known, "pane", key, size, slide, weight=F.col("count"))
+    cut = runs.withColumn("first_end", _steps(F.col("end_from"), F.col("end_to") - slide, size))
+    cut = cut.join(F.broadcast(touched), "first_end", "left_semi").withColumns(
+        {"end_from": F.greatest("end_from", "first_end"), "end_to": F.least("end_to", F.col("first_end") + size)}
+    )
+    dealt = cut.repartitionByRange(touched.count() // PARTITIONS_TOGETHER + 1, "first_end", key)
+    return expand_intervals(dealt, [key, "first_end"], size, slide, count_name)
+
+
 def start_revised_counts(
     stream: DataFrame,
     time_col: str,
@@ -70,9 +88,7 @@ def start_revised_counts(
         panes = _Panes(batch, batch_id, time_col, key, slide, state_dir)
         touched = panes.added.select(_steps(F.col("pane") + slide, F.col("pane") + size, size).alias("first_end")).distinct()
         known = panes.around(touched, F.col("first_end") - size, F.col("first_end") + size)
-        counts = sliding_counts(known, "pane", key, size, slide, count_name, weight=F.col("count"))
-        counts = counts.withColumn("first_end", floor_to(F.col("window_end"), size)).join(touched, "first_end", "left_semi")
-        _replace_partitions(counts, output, "first_end")
+        _replace_partitions(partition_counts(known, touched, key, size, slide, count_name), output, "first_end")
 
     writer = stream.select(key, time_col).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

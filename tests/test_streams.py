@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +10,11 @@ from clickwise.operators.windows import sliding_counts
 from clickwise.sources.tables import SCHEMAS, read_table_stream
 from clickwise.plans import marketing
 from clickwise.streaming import jobs as streams
-from clickwise.streaming import ledger
+from clickwise.streaming import ledger, stateful
 from clickwise.streaming.capped import start_click_cap
 from clickwise.streaming.loads import load_log_files
 from clickwise.streaming.ranked import line_report
-from clickwise.streaming.revised import start_revised_counts, start_revised_top_n
+from clickwise.streaming.revised import partition_counts, start_revised_counts, start_revised_top_n
 
 DAY = 86400
 
@@ -219,3 +220,13 @@ def test_log_files_are_loaded_once(spark, tmp_path):
     assert {(r.source, r.value) for r in malformed.collect()} == {
         ("behavior", ""), ("login", "x,ip,fail,7"), ("access", "ip - - 32/01/1970:00:00:00 +0800 GET /a")
     }
+
+
+def test_no_window_is_shuffled_for_revised_counts(spark):
+    known = spark.createDataFrame([("/a", 0, 2), ("/b", 1200, 1)], "url string, pane long, count long")
+    touched = spark.createDataFrame([(0,), (1200,)], "first_end long")
+    found = partition_counts(known, touched, "url", 600, 5, "views")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+    want = {(end, "/a", 2) for end in range(5, 600, 5)} | {(end, "/b", 1) for end in range(1205, 1800, 5)}
+    assert {(r.window_end, r.url, r.views) for r in found.collect()} == want
