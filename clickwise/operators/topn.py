@@ -16,6 +16,9 @@ most once. Top-N is decomposable (the top N of a union is the top N of the
 parts' top N), so keeping N entries per block and then N per window over the
 window's blocks gives the exact ranking. The work grows with
 runs x log(run length) and windows x levels x N, never with rows x fan-out.
+
+Most keys are too rare to be ranked in any window. ``contenders`` finds the others
+from counts per half window, and only their rows are split into runs and blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.functions.time import floor_to
 from clickwise.operators.windows import _keys, count_intervals
+from clickwise.session import stored
 
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int, rank_name: str = "rank") -> DataFrame:
@@ -84,6 +89,30 @@ def top_n_over_runs(runs: DataFrame, key: str, slide: int, size: int, n: int, co
     )
 
 
+def contenders(df: DataFrame, time_col: str, key: str, size: int, n: int, weight: Column | None = None) -> DataFrame:
+    """The distinct ``key`` values that can be among the top ``n`` of any window of ``size`` seconds; the others never are.
+
+    Time is cut into slots of half a window. A window holds one slot whole and
+    parts of the two beside it. So its n-th highest count is at least that of the
+    whole slot, and a key that reaches it has a third of it in one of the three.
+    """
+    half = size // 2
+    rows = df.where(F.col(time_col).isNotNull()).select(
+        F.col(key).alias("key"), floor_to(F.col(time_col), half).alias("slot"), (F.lit(1) if weight is None else weight).alias("weight")
+    )
+    counts = stored(rows.groupBy("key", "slot").agg(F.sum("weight").alias("count")), "slot-counts")
+    # How many keys have each count: a few rows per slot, however many keys there are.
+    tally = counts.groupBy("slot", "count").agg(F.count("*").alias("keys"))
+    highest_first = Window.partitionBy("slot").orderBy(F.desc("count"))
+    nth = tally.withColumn("keys", F.sum("keys").over(highest_first)).where(F.col("keys") >= n).groupBy("slot").agg(F.max("count").alias("nth"))
+    beside = F.explode(F.array(*(F.col("slot") + F.lit(step * half) for step in (-1, 0, 1))))
+    # A slot without n keys sets no bound for the windows around it.
+    bounds = nth.select(beside.alias("slot"), "nth").groupBy("slot").agg(F.min("nth").alias("nth"), F.count("*").alias("slots"))
+    bounds = bounds.where(F.col("slots") == 3).select("slot", "nth")
+    able = counts.join(F.broadcast(bounds), "slot", "left").where(F.col("nth").isNull() | (3 * F.col("count") >= F.col("nth")))
+    return able.select(F.col("key").alias(key)).distinct()
+
+
 def sliding_top_n(
     df: DataFrame,
     time_col: str,
@@ -95,6 +124,9 @@ def sliding_top_n(
     weight: Column | None = None,
 ) -> DataFrame:
     """Top ``n`` keys by row count in every sliding window, ties broken by key ascending."""
+    if size > 1:
+        able = stored(contenders(df, time_col, key, size, n, weight).withColumnRenamed(key, "able"), "contenders")
+        df = df.join(able, F.col(key).eqNullSafe(F.col("able")), "left_semi")
     runs = count_intervals(df, time_col, _keys(key), size, slide, weight)
     return top_n_over_runs(runs, key, slide, size, n, count_name)
 

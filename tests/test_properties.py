@@ -130,6 +130,23 @@ def test_components_of_a_path(spark):
     assert dict(map(tuple, found.collect())) == {i: 0 for i in range(41)} | {200: 200, 300: 200}
 
 
+def test_rare_items_are_left_out_of_rankings_early(spark):
+    # Made-up views: three items all the time, many once, and a quiet end with rare items only.
+    rng = random.Random(3)
+    rows = [(item, t) for t in range(0, 4000, 10) for item in (1, 2, 3)] + [(100 + i, rng.randrange(4000)) for i in range(500)]
+    rows += [(1000 + i % 40, 4000 + rng.randrange(3000)) for i in range(150)]
+    views = spark.createDataFrame(rows, "item long, t long")
+    able = {r.item for r in topn.contenders(views, "t", "item", 600, 3).collect()}
+    assert {1, 2, 3} <= able and len(able) < 250
+    counts = Counter((end, item) for item, t in rows for end in range(t // 60 * 60 + 60, t // 60 * 60 + 660, 60))
+    want = []
+    for end in {end for end, _ in counts}:
+        best = sorted((-n, item) for (e, item), n in counts.items() if e == end)[:3]
+        want += [(end, rank, item, -n) for rank, (n, item) in enumerate(best, 1)]
+    found = topn.sliding_top_n(views, "t", "item", 600, 60, 3).collect()
+    assert sorted((r.window_end, r.rank, r.item, r["count"]) for r in found) == sorted(want)
+
+
 def test_change_points_are_not_shuffled(spark):
     views = spark.createDataFrame([(1, 5)], "item long, t long")
     plan = count_intervals(views, "t", "item", 600, 5)._jdf.queryExecution().executedPlan().toString()
