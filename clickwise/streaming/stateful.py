@@ -8,9 +8,9 @@ applying its state, so results do not depend on how a batch was split.
 from __future__ import annotations
 
 import sys
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -232,16 +232,42 @@ def failure_bursts_stream(logins: DataFrame, span: int = 2, min_fails: int = 2,
 
 
 REMINDER_OUTPUT = "user_id long, item_id long, cart_time long"
-REMINDER_STATE = "carts array<long>, purchases array<long>"
+REMINDER_STATE = "users array<long>, items array<long>, times array<long>, purchases array<boolean>"
+
+#: Pairs of user and item are dealt to so many groups that share a state.
+REMINDER_GROUPS = 1024
+
+
+def undecided_carts(
+    users: np.ndarray, items: np.ndarray, times: np.ndarray, purchases: np.ndarray, wait: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows in order, and which are carts that no purchase and no other cart of the pair follows within ``wait`` seconds."""
+    order = np.lexsort((purchases, times, items, users))
+    rows = [column[order] for column in (users, items, times, purchases)]
+    new_pair = np.ones(len(order), bool)
+    new_pair[1:] = (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])
+    distinct = new_pair.copy()
+    distinct[1:] |= (rows[2][1:] != rows[2][:-1]) | (rows[3][1:] != rows[3][:-1])
+    pair = np.cumsum(new_pair)[distinct]
+    rows = [column[distinct] for column in rows]
+    carts = np.flatnonzero(~rows[3])
+    open_carts = ~rows[3]
+    for others in (carts, np.flatnonzero(rows[3])):
+        after = np.searchsorted(others, carts, side="right")
+        cart, other = carts[after < len(others)], others[after[after < len(others)]]
+        follows = (pair[cart] == pair[other]) & (rows[2][other] < rows[2][cart] + wait)
+        open_carts[cart[follows]] = False
+    return rows, open_carts
 
 
 def cart_reminders_stream(behavior: DataFrame, wait: int = 86400, disorder: int = 10800) -> DataFrame:
     """One reminder for each item that a user put into the cart and neither bought nor put there again within ``wait`` seconds.
 
     A reminder is issued ``disorder`` seconds after the wait, by the time of the
-    newest row of any behaviour, so rows may be that late. State is held per user
-    and item: carts that wait, and what late rows may still need. It goes once
-    all carts are decided. Repeated rows change nothing.
+    newest row of any behaviour, so rows may be that late. State holds the carts that
+    wait, and what late rows may still need; each goes once it is decided. Pairs
+    of user and item share ``REMINDER_GROUPS`` states, so that Python is called
+    once for many pairs. Repeated rows change nothing.
     """
     time = F.timestamp_seconds("epoch_s").alias("event_ts")
     rows = behavior.select("user_id", "item_id", "behavior", "epoch_s", time)
@@ -250,33 +276,26 @@ def cart_reminders_stream(behavior: DataFrame, wait: int = 86400, disorder: int
     rows = rows.where(F.when(F.col("behavior").isin("cart", "buy"), F.col("event_ts")).isNotNull())
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        carts, purchases = map(set, state.get) if state.exists else (set(), set())
+        kinds = (np.int64, np.int64, np.int64, bool)
+        parts = [[np.array(column, kind) for column, kind in zip(state.get, kinds, strict=True)]] if state.exists else []
         for chunk in chunks:
-            bought = chunk["behavior"] == "buy"
-            purchases.update(chunk["epoch_s"][bought].tolist())
-            carts.update(chunk["epoch_s"][~bought].tolist())
+            parts.append([chunk["user_id"].to_numpy(), chunk["item_id"].to_numpy(), chunk["epoch_s"].to_numpy(), (chunk["behavior"] == "buy").to_numpy(bool)])
         passed = state.getCurrentWatermarkMs() // 1000
-        later_carts, later_purchases = sorted(carts), sorted(purchases)
-
-        def is_open(cart: int) -> bool:
-            at, sale = bisect_right(later_carts, cart), bisect_left(later_purchases, cart)
-            again = at < len(later_carts) and later_carts[at] < cart + wait
-            return not again and not (sale < len(later_purchases) and later_purchases[sale] < cart + wait)
-
-        waiting = [t for t in later_carts if is_open(t)]
-        due = [t for t in waiting if t + wait <= passed + 1]
-        waiting = [t for t in waiting if t + wait > passed + 1]
-        carts = {t for t in carts if t > passed} | set(waiting)
-        purchases = {t for t in purchases if t > passed}
-        if carts or purchases:
-            state.update((sorted(carts), sorted(purchases)))
-            next_change = min(waiting) + wait if waiting else max(carts | purchases) + 1
+        rows, waiting = undecided_carts(*map(np.concatenate, zip(*parts, strict=True)), wait)
+        times = rows[2]
+        due = waiting & (times + wait <= passed + 1)
+        waiting &= ~due
+        kept = waiting | (times > passed)
+        if kept.any():
+            state.update(tuple(column[kept].tolist() for column in rows))
+            next_change = int(times[waiting].min()) + wait if waiting.any() else int(times[kept].max()) + 1
             state.setTimeoutTimestamp(next_change * 1000 - 2)  # the watermark ends in 999 ms and must be past it
         elif state.exists:
             state.remove()
-        if due:
-            yield pd.DataFrame({"user_id": key[0], "item_id": key[1], "cart_time": due})
+        if due.any():
+            yield pd.DataFrame({"user_id": rows[0][due], "item_id": rows[1][due], "cart_time": times[due]})
 
-    return rows.groupBy("user_id", "item_id").applyInPandasWithState(
+    grouped = rows.withColumn("group", F.pmod(F.xxhash64("user_id", "item_id"), F.lit(REMINDER_GROUPS))).groupBy("group")
+    return grouped.applyInPandasWithState(
         step, REMINDER_OUTPUT, REMINDER_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -230,3 +230,22 @@ def test_no_window_is_shuffled_for_revised_counts(spark):
     assert plan.index("Generate") < plan.index("Exchange")
     want = {(end, "/a", 2) for end in range(5, 600, 5)} | {(end, "/b", 1) for end in range(1205, 1800, 5)}
     assert {(r.window_end, r.url, r.views) for r in found.collect()} == want
+
+
+def test_carts_share_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stateful, "REMINDER_GROUPS", 8)
+    rows = [(i, i % 50, i, None, "cart", 5 + i % 3) for i in range(200)]
+    spark.createDataFrame(rows, SCHEMAS["user_behavior"]).write.parquet(f"{tmp_path}/in")
+    carts = stateful.cart_reminders_stream(read_table_stream(spark, f"{tmp_path}/in", "user_behavior"))
+    query = streams.start(carts, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    query.awaitTermination()
+    assert 0 < query.recentProgress[0].stateOperators[0].numRowsTotal <= 8
+
+
+def test_carts_without_purchase_or_another_cart():
+    # Made-up rows of two users: (user, item, time, whether it is a purchase).
+    rows = [(1, 7, 0, False), (1, 7, 10, False), (1, 7, 10, False), (1, 7, 20, True), (1, 8, 5, False), (1, 8, 5, True), (2, 7, 0, True), (2, 7, 1, False)]
+    found, is_open = stateful.undecided_carts(*map(np.array, zip(*rows)), wait=10)
+    assert [tuple(column[i] for column in found) for i in np.flatnonzero(is_open)] == [(1, 7, 0, False), (1, 7, 10, False), (2, 7, 1, False)]
+    found, is_open = stateful.undecided_carts(*map(np.array, zip(*rows)), wait=11)
+    assert [tuple(column[i] for column in found) for i in np.flatnonzero(is_open)] == [(2, 7, 1, False)]
