@@ -18,7 +18,8 @@ window's blocks gives the exact ranking. The work grows with
 runs x log(run length) and windows x levels x N, never with rows x fan-out.
 
 Most keys are too rare to be ranked in any window. ``contenders`` finds the others
-from counts per half window, and only their rows are split into runs and blocks.
+from counts per half window, and only their rows near windows where they can be
+ranked are split into runs and blocks.
 """
 
 from __future__ import annotations
@@ -39,21 +40,27 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
 
-# Canonical block decomposition of the window-number run [a, b): for each level
-# l up to floor(log2(b - a)) + 1 (one spare level absorbs rounding in log2), the
-# candidate blocks are the first and last fully covered ones; a candidate is
-# kept when it lies inside [ceil(a / 2^l), floor(b / 2^l)) and its parent block
-# is not fully covered.
-_CANONICAL_BLOCKS = """
-array_distinct(filter(
-  flatten(transform(sequence(0, cast(floor(log2(b - a)) as int) + 1), l -> array(
-    named_struct('lvl', l, 'node', shiftright(a + shiftleft(1L, l) - 1, l)),
-    named_struct('lvl', l, 'node', shiftright(b, l) - 1)))),
-  x -> x.node >= shiftright(a + shiftleft(1L, x.lvl) - 1, x.lvl)
-       and x.node < shiftright(b, x.lvl)
-       and not (shiftright(x.node, 1) >= shiftright(a + shiftleft(1L, x.lvl + 1) - 1, x.lvl + 1)
-                and shiftright(x.node, 1) < shiftright(b, x.lvl + 1))))
-"""
+def _canonical_blocks(runs: DataFrame, key: str) -> DataFrame:
+    """The canonical blocks ``key, count, lvl, node`` of runs ``key, count, a, b`` of window numbers ``[a, b)``.
+
+    On each level, ``first`` to ``last`` are the blocks that lie whole in the run.
+    The first is taken if it is its parent's right half, the last if it is its
+    parent's left half; any other lies in a parent that is whole in the run too.
+    """
+    levels = F.sequence(F.lit(0), F.floor(F.log2(F.col("b") - F.col("a"))).cast("int") + 1)  # one to spare for rounding in log2
+    whole = runs.select(key, "count", "a", "b", F.explode(levels).alias("lvl")).select(
+        key,
+        "count",
+        "lvl",
+        F.expr("shiftright(a + shiftleft(1L, lvl) - 1, lvl)").alias("first"),
+        (F.expr("shiftright(b, lvl)") - 1).alias("last"),
+    )
+    ends = F.array(
+        F.when(F.col("first").bitwiseAND(F.lit(1)) == 1, F.col("first")),
+        F.when(F.col("last").bitwiseAND(F.lit(1)) == 0, F.col("last")),
+    )
+    taken = whole.where(F.col("first") <= F.col("last")).select(key, "count", "lvl", F.explode(ends).alias("node"))
+    return taken.where(F.col("node").isNotNull())
 
 
 def top_n_over_runs(runs: DataFrame, key: str, slide: int, size: int, n: int, count_name: str = "count") -> DataFrame:
@@ -62,20 +69,14 @@ def top_n_over_runs(runs: DataFrame, key: str, slide: int, size: int, n: int, co
     Returns ``window_start, window_end, rank, key, count_name`` for ranks 1..n,
     ordered by count descending then key ascending.
     """
-    blocks = runs.select(
+    numbered = runs.select(
         key,
         F.col("count"),
         (F.col("end_from") / F.lit(slide)).cast("bigint").alias("a"),
         (F.col("end_to") / F.lit(slide)).cast("bigint").alias("b"),
-    ).select(key, "count", F.explode(F.expr(_CANONICAL_BLOCKS)).alias("blk"))
-    order = [F.col("count").desc(), F.col(key).asc()]
-    per_block = top_n_per_group(
-        blocks.select(key, "count", F.col("blk.lvl").alias("lvl"), F.col("blk.node").alias("node")),
-        ["lvl", "node"],
-        order,
-        n,
-        "_r",
     )
+    order = [F.col("count").desc(), F.col(key).asc()]
+    per_block = top_n_per_group(_canonical_blocks(numbered, key), ["lvl", "node"], order, n, "_r")
     window_no = F.explode(F.expr("sequence(shiftleft(node, lvl), shiftleft(node + 1, lvl) - 1)"))
     per_window = per_block.select(window_no.alias("w"), key, "count")
     ranked = top_n_per_group(per_window, ["w"], order, n, "rank")
@@ -90,27 +91,35 @@ def top_n_over_runs(runs: DataFrame, key: str, slide: int, size: int, n: int, co
 
 
 def contenders(df: DataFrame, time_col: str, key: str, size: int, n: int, weight: Column | None = None) -> DataFrame:
-    """The distinct ``key`` values that can be among the top ``n`` of any window of ``size`` seconds; the others never are.
+    """The ``key`` values that can be among the top ``n`` of a window of ``size`` seconds, with each ``slot`` such a window touches.
 
     Time is cut into slots of half a window. A window holds one slot whole and
     parts of the two beside it. So its n-th highest count is at least that of the
     whole slot, and a key that reaches it has a third of it in one of the three.
+    Rankings stay right without the rows of all other keys and slots.
     """
     half = size // 2
     rows = df.where(F.col(time_col).isNotNull()).select(
         F.col(key).alias("key"), floor_to(F.col(time_col), half).alias("slot"), (F.lit(1) if weight is None else weight).alias("weight")
     )
-    counts = stored(rows.groupBy("key", "slot").agg(F.sum("weight").alias("count")), "slot-counts")
+    # Nearly every row has a key and slot of its own, so sums made before the shuffle would hold all rows that a task reads.
+    dealt = rows.repartition("key", "slot")
+    counts = stored(dealt.groupBy("key", "slot").agg(F.sum("weight").alias("count")), "slot-counts")
     # How many keys have each count: a few rows per slot, however many keys there are.
     tally = counts.groupBy("slot", "count").agg(F.count("*").alias("keys"))
     highest_first = Window.partitionBy("slot").orderBy(F.desc("count"))
-    nth = tally.withColumn("keys", F.sum("keys").over(highest_first)).where(F.col("keys") >= n).groupBy("slot").agg(F.max("count").alias("nth"))
-    beside = F.explode(F.array(*(F.col("slot") + F.lit(step * half) for step in (-1, 0, 1))))
-    # A slot without n keys sets no bound for the windows around it.
-    bounds = nth.select(beside.alias("slot"), "nth").groupBy("slot").agg(F.min("nth").alias("nth"), F.count("*").alias("slots"))
-    bounds = bounds.where(F.col("slots") == 3).select("slot", "nth")
-    able = counts.join(F.broadcast(bounds), "slot", "left").where(F.col("nth").isNull() | (3 * F.col("count") >= F.col("nth")))
-    return able.select(F.col("key").alias(key)).distinct()
+    reached = F.when(F.col("keys") >= n, F.col("count"))
+    slots = stored(tally.withColumn("keys", F.sum("keys").over(highest_first)).groupBy("slot").agg(F.max(reached).alias("nth")), "slots")
+
+    def beside(slot: str) -> Column:
+        return F.explode(F.array(*(F.col(slot) + F.lit(step * half) for step in (-1, 0, 1))))
+
+    # A slot without n keys sets no bound for the windows that hold it whole, such as the first and the last ones of all.
+    bounds = slots.select(F.col("slot").alias("whole"), "nth")
+    able = counts.select("key", "count", beside("slot").alias("whole")).join(F.broadcast(bounds), "whole", "left")
+    able = able.where(F.col("nth").isNull() | (3 * F.col("count") >= F.col("nth"))).select("key", "whole").distinct()
+    touched = able.select(F.col("key").alias(key), beside("whole").alias("slot")).distinct()
+    return touched.join(F.broadcast(slots.select("slot")), "slot", "left_semi").select(key, "slot")
 
 
 def sliding_top_n(
@@ -125,8 +134,9 @@ def sliding_top_n(
 ) -> DataFrame:
     """Top ``n`` keys by row count in every sliding window, ties broken by key ascending."""
     if size > 1:
-        able = stored(contenders(df, time_col, key, size, n, weight).withColumnRenamed(key, "able"), "contenders")
-        df = df.join(able, F.col(key).eqNullSafe(F.col("able")), "left_semi")
+        able = stored(contenders(df, time_col, key, size, n, weight).toDF("able", "able_slot"), "contenders")
+        in_slot = floor_to(F.col(time_col), size // 2) == F.col("able_slot")
+        df = df.join(able, F.col(key).eqNullSafe(F.col("able")) & in_slot, "left_semi")
     runs = count_intervals(df, time_col, _keys(key), size, slide, weight)
     return top_n_over_runs(runs, key, slide, size, n, count_name)
 

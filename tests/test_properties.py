@@ -147,6 +147,26 @@ def test_rare_items_are_left_out_of_rankings_early(spark):
     assert sorted((r.window_end, r.rank, r.item, r["count"]) for r in found) == sorted(want)
 
 
+def test_rare_items_are_kept_only_near_windows_that_can_rank_them(spark):
+    # Made-up views: three items all the time, and rare ones that are seen at the very start and once more later.
+    rows = [(item, t) for t in range(0, 6000, 10) for item in (1, 2, 3)]
+    rows += [(100 + i, t) for i in range(50) for t in (i, 3000 + i)]
+    able = topn.contenders(spark.createDataFrame(rows, "item long, t long"), "t", "item", 600, 3).collect()
+    assert {r.slot for r in able if r.item >= 100} == {0}
+    assert {(r.item, r.slot) for r in able} >= {(item, slot) for item in (1, 2, 3) for slot in range(0, 6000, 300)}
+
+
+def test_blocks_of_a_run_cover_it_once(spark):
+    runs = [(a, b) for a in range(-9, 9) for b in range(a + 1, a + 40)]
+    found = topn._canonical_blocks(spark.createDataFrame([(i, 1, *run) for i, run in enumerate(runs)], "run long, count long, a long, b long"), "run")
+    covered, blocks = [[] for _ in runs], Counter()
+    for r in found.collect():
+        covered[r.run] += range(r.node << r.lvl, (r.node + 1) << r.lvl)
+        blocks[r.run, r.lvl] += 1
+    assert [sorted(c) for c in covered] == [list(range(a, b)) for a, b in runs]
+    assert max(blocks.values()) <= 2
+
+
 def test_change_points_are_not_shuffled(spark):
     views = spark.createDataFrame([(1, 5)], "item long, t long")
     plan = count_intervals(views, "t", "item", 600, 5)._jdf.queryExecution().executedPlan().toString()
