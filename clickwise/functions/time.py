@@ -15,8 +15,7 @@ UTC = "UTC"
 
 # Layout of the access-log time field: two-digit day and month, four-digit
 # year, 24-hour clock, for example 04/03/2024:00:05:57.
-LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
-_LOG_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_LOG_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,14 +43,19 @@ def sliding_window_ends(t: Column | str, size: int, slide: int) -> Column:
 def parse_log_time(col: Column | str, zone: str = UTC) -> Column:
     """Epoch seconds of a ``dd/MM/yyyy:HH:mm:ss`` text read as clock time in ``zone``; null when it is not a real time.
 
-    The shape check rejects one-digit fields and two-digit years; the strict
-    parser rejects day 32, month 13, 31 February, hour 24 and similar. A time that
+    The shape check rejects one-digit fields and two-digit years; the cast
+    rejects day 32, month 13, 31 February, hour 24 and similar. A time that
     the clocks skip in spring counts on from the last one before the gap; of a
     time that occurs twice in autumn, the first is taken.
     """
     c = _col(col)
-    parsed = F.try_to_timestamp(F.concat(c, F.lit(f" {zone}")), F.lit(LOG_TIME_PATTERN + " VV"))
-    return F.when(c.rlike(_LOG_TIME_SHAPE), F.unix_seconds(parsed))
+    clock = F.concat(c.substr(7, 4), F.lit("-"), c.substr(4, 2), F.lit("-"), c.substr(1, 2), F.lit(" "), c.substr(12, 8))
+    if zone == UTC:  # a time without a zone is read several times as fast as one with a zone's name
+        since = clock.try_cast("timestamp_ntz") - F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+        seconds = since.cast("interval second").cast("bigint")
+    else:
+        seconds = F.unix_seconds(F.concat(clock, F.lit(f" {zone}")).try_cast("timestamp"))
+    return F.when(c.rlike(_LOG_TIME_SHAPE), seconds)
 
 
 def local_time(epoch_s: Column | str, zone: str) -> Column:

@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from clickwise.functions.time import UTC, parse_log_time
 
 
-def _fields(value: Column, zone: str = UTC) -> dict[str, Column]:
-    parts = F.split(value, " ", -1)
+def _split(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """``lines`` with their parts as ``_parts``; by way of ``explode``, since Spark would split a line anew at each use of a plain column."""
+    return lines.select("*", F.explode(F.array(F.split(F.col(value_col), " ", -1))).alias("_parts"))
+
+
+def _fields(zone: str = UTC) -> dict[str, Column]:
+    parts = F.col("_parts")
     event_time = parse_log_time(F.get(parts, 3), zone)
     url = F.get(parts, 6)
     ok = (F.size(parts) >= F.lit(7)) & event_time.isNotNull() & (url != F.lit(""))
@@ -32,9 +37,9 @@ def _fields(value: Column, zone: str = UTC) -> dict[str, Column]:
 
 def tag_access_log(lines: DataFrame, value_col: str = "value", zone: str = UTC) -> DataFrame:
     """All lines with the parsed fields and a ``well_formed`` flag."""
-    f = _fields(F.col(value_col), zone)
+    f = _fields(zone)
     others = [c for c in lines.columns if c != value_col]
-    return lines.select(
+    return _split(lines, value_col).select(
         *others,
         F.col(value_col),
         f["well_formed"].alias("well_formed"),
@@ -47,8 +52,8 @@ def tag_access_log(lines: DataFrame, value_col: str = "value", zone: str = UTC)
 
 def parse_access_log(lines: DataFrame, zone: str = UTC) -> DataFrame:
     """Typed requests ``(line_no, ip, event_time, method, url)`` of the well-formed lines."""
-    f = _fields(F.col("value"), zone)
-    return lines.where(f["well_formed"]).select(
+    f = _fields(zone)
+    return _split(lines).where(f["well_formed"]).select(
         "line_no",
         f["ip"].alias("ip"),
         f["event_time"].alias("event_time"),
@@ -59,8 +64,8 @@ def parse_access_log(lines: DataFrame, zone: str = UTC) -> DataFrame:
 
 def malformed_access_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, with their ``line_no``, for a quarantine table."""
-    f = _fields(F.col("value"))
-    return lines.where(~f["well_formed"]).select("line_no", "value")
+    f = _fields()
+    return _split(lines).where(~f["well_formed"]).select("line_no", "value")
 
 
 def status_of_line(value: Column) -> Column:

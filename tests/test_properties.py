@@ -13,6 +13,7 @@ from clickwise.operators.components import components
 from clickwise.operators.sequences import previous_rows
 from clickwise.operators.windows import count_intervals
 from clickwise.plans import ads, estimates, logins
+from clickwise.sources.access_log import parse_access_log
 from clickwise.sources.tables import read_table
 
 
@@ -167,6 +168,12 @@ def test_blocks_of_a_run_cover_it_once(spark):
     assert max(blocks.values()) <= 2
 
 
+def test_a_log_line_is_split_once(spark):
+    lines = spark.createDataFrame([(1, "10.0.0.1 - - 04/03/2024:00:00:21 +0000 GET /")], "line_no long, value string")
+    plan = parse_access_log(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_change_points_are_not_shuffled(spark):
     views = spark.createDataFrame([(1, 5)], "item long, t long")
     plan = count_intervals(views, "t", "item", 600, 5)._jdf.queryExecution().executedPlan().toString()
